@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -67,9 +67,7 @@ def with_position(
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET), 33))
         .drop(_TIE)
     )
-    path = scratch_path(spark, "position")
-    numbered.write.parquet(path)
-    frozen = spark.read.parquet(path)
+    frozen = freeze(numbered, "position")
 
     counts = frozen.groupBy(_BUCKET).count().collect()
     if len(counts) > MAX_BROADCAST_OFFSETS:
@@ -172,3 +170,58 @@ def stratified_folds(
         cond = F.col("_class_order") == F.lit(order)
         fold_expr = F.when(cond, per_class) if fold_expr is None else fold_expr.when(cond, per_class)
     return ranked.withColumn(fold, fold_expr.cast("int")).drop("_class_order", "_class_start", "_class_pos")
+
+
+def freeze(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later jobs read the written rows instead of
+    recomputing them, so values such as partition numbers stay fixed even if
+    executors are lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def running_totals(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    sums: Sequence[str],
+    position: str = "position",
+    prefix: str = "cum_",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Inclusive running sums of ``sums`` and a 1-based ``position`` in ``order_by`` order.
+
+    The sort keys must be distinct (for example one row per distinct score).
+    Rows are range-partitioned on the keys, per-partition totals (one row per
+    partition) become broadcast offsets, and a window within each partition
+    adds the local running sums.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = _as_columns(order_by)
+    ranged = df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id().cast("long"))
+    frozen = freeze(ranged, "running")
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(F.col(c)).alias(f"_s{i}") for i, c in enumerate(sums)]
+    totals = sorted(frozen.groupBy(_BUCKET).agg(*aggs).collect(), key=lambda r: r[_BUCKET])
+    if len(totals) > MAX_BROADCAST_OFFSETS:
+        raise ValueError(f"{len(totals)} range partitions; use fewer buckets")
+    rows, acc = [], [0] * (len(sums) + 1)
+    for r in totals:
+        rows.append(tuple([r[_BUCKET]] + acc))
+        acc = [acc[0] + r["_n"]] + [acc[i + 1] + (r[f"_s{i}"] or 0) for i in range(len(sums))]
+    fields = [StructField(_BUCKET, LongType(), False), StructField("_o_n", LongType(), False)]
+    sum_types = {f.name: f.dataType for f in df.schema.fields}
+    for i, c in enumerate(sums):
+        fields.append(StructField(f"_o{i}", sum_types[c] if c in sum_types else LongType(), True))
+    offsets = spark.createDataFrame(rows, StructType(fields))
+    w = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = frozen.join(F.broadcast(offsets), _BUCKET).withColumn(
+        position, (F.col("_o_n") + F.row_number().over(w)).cast("long")
+    )
+    for i, c in enumerate(sums):
+        out = out.withColumn(prefix + c, F.col(f"_o{i}") + F.sum(F.col(c)).over(w))
+    return out.drop(_BUCKET, "_o_n", *[f"_o{i}" for i in range(len(sums))])
