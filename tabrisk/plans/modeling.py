@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concurrent.futures import ThreadPoolExecutor
+
+from tabrisk.functions.columns import predicted_class
+from tabrisk.operators import metrics
 from tabrisk.operators import models as M
+from tabrisk.operators.logistic import LinearScorer
+from tabrisk.operators.models import ScoreStore
+from tabrisk.sources import sinks
+from tabrisk.operators.logistic import LogisticFit, fit_logistic as solve_logistic
 from tabrisk.operators.ordering import stratified_folds
 from tabrisk.plans.preparation import Prepared, fit_preparation, prepare
 from tabrisk.plans.common import tables
@@ -76,9 +84,9 @@ def boosted_search_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- logistic regression
 
-def fit_logistic(train: DataFrame, C: float):
-    n = train.count()
-    return M.logistic_regression(C, n).fit(train)
+def fit_logistic(train: DataFrame, C: float) -> LogisticFit:
+    """L2 logistic regression with penalty strength C, solved to a gradient below 1e-8."""
+    return solve_logistic(train.select("features", M.LABEL_DOUBLE), C, label=M.LABEL_DOUBLE)
 
 
 def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,34 +94,33 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     p = prepared_inputs(spark, folder)
     train = training_rows(spark, p).select("features", M.LABEL_DOUBLE).cache()
     try:
-        model = fit_logistic(train, 1.0)
+        fit = fit_logistic(train, 1.0)
     finally:
         train.unpersist()
     names = [name for name, _src, _lv in p.layout()]
-    coef = model.coefficients.toArray().tolist()
-    rows = list(zip(names, coef)) + [("intercept", float(model.intercept))]
+    rows = list(zip(names, fit.coefficients)) + [("intercept", fit.intercept)]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def _cv_logistic(spark: SparkSession, p: Prepared, k: int = 5, parallelism: int = 4):
+def cross_validate_logistic(spark: SparkSession, p: Prepared, k: int = 5, parallelism: int = 4):
+    """Held-out accuracy of every (C, fold) pair and the chosen C index (best mean, ties to smaller C)."""
     folds = fold_rows(spark, p, k).select("features", M.LABEL_DOUBLE, LABEL, "fold")
     try:
         tasks = [(j, C, f) for j, C in enumerate(M.LOGISTIC_CS) for f in range(k)]
 
         def run(task):
             j, C, f = task
-            fit = folds.filter(F.col("fold") != f)
-            model = fit_logistic(fit, C)
-            return j, C, f, M.accuracy_of(model, folds.filter(F.col("fold") == f))
-
-        from concurrent.futures import ThreadPoolExecutor
+            fit = fit_logistic(folds.filter(F.col("fold") != f), C)
+            held = fit.scorer().transform(folds.filter(F.col("fold") == f))
+            hit = F.when(F.when(F.col("score") > 0.5, 1).otherwise(0) == F.col(LABEL), 1.0).otherwise(0.0)
+            return j, C, f, held.agg(F.avg(hit)).collect()[0][0]
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = list(pool.map(run, tasks))
     finally:
         folds.unpersist()
-    means = {}
-    for j, C, _f, acc in results:
+    means: dict[int, list[float]] = {}
+    for j, _C, _f, acc in results:
         means.setdefault(j, []).append(acc)
     chosen = sorted(means, key=lambda j: (-sum(means[j]) / len(means[j]), M.LOGISTIC_CS[j]))[0]
     return results, chosen
@@ -122,7 +129,7 @@ def _cv_logistic(spark: SparkSession, p: Prepared, k: int = 5, parallelism: int
 def logistic_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold accuracy of the L2 logistic regression for each of ten C values, and the chosen C."""
     p = prepared_inputs(spark, folder)
-    results, chosen = _cv_logistic(spark, p)
+    results, chosen = cross_validate_logistic(spark, p)
     return spark.createDataFrame(
         [(j, C, f, acc, j == chosen) for j, C, f, acc in results],
         "c_index int, C double, fold int, accuracy double, chosen boolean",
@@ -157,3 +164,169 @@ def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of fraud for every joined 'test' row from the fixed-parameter forest."""
     p, model = forest_model(spark, folder)
     return M.positive_probability(model, p.split(spark, "test")).select(KEY, "score")
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+def validation_report(spark: SparkSession, scored: DataFrame, out: str) -> DataFrame:
+    """Write the validation metrics, confusion cells and ROC curve of ``scored`` under ``out``.
+
+    ``scored`` holds validation rows with ``isFraud`` and ``score``.  Returns
+    the one-row metrics table (auc, accuracy, log_loss, n).
+    """
+    rows = scored.withColumn("predicted", predicted_class("score")).cache()
+    try:
+        auc = metrics.roc_auc(rows, LABEL, "score").collect()[0]["auc"]
+        acc = metrics.accuracy(rows, LABEL, "predicted").collect()[0]
+        loss = metrics.log_loss(rows, LABEL, "score").collect()[0]["log_loss"]
+        summary = spark.createDataFrame(
+            [(auc, acc["accuracy"], loss, acc["n"])], "auc double, accuracy double, log_loss double, n bigint"
+        )
+        summary.write.mode("overwrite").parquet(out + "/validation_metrics")
+        metrics.confusion_matrix(rows, LABEL, "predicted").write.mode("overwrite").parquet(out + "/confusion_matrix")
+        metrics.roc_curve(rows, LABEL, "score").write.mode("overwrite").parquet(out + "/roc_curve")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(out + "/validation_metrics")
+
+
+def _finish(spark: SparkSession, p: Prepared, scorer, out: str) -> DataFrame:
+    """Validation report, then the submission from the test rows; returns the submission."""
+    val = M.with_label(p.split(spark, "validation"))
+    validation_report(spark, score_rows(scorer, val), out)
+    test_scores = score_rows(scorer, p.split(spark, "test"))
+    sinks.write_submission(sinks.submission(test_scores), out + "/submission")
+    return sinks.read_submission(spark, out + "/submission")
+
+
+def score_rows(scorer, df: DataFrame) -> DataFrame:
+    """Probability of fraud as ``score`` from a fitted scorer or pyspark.ml model."""
+    if isinstance(scorer, LinearScorer):
+        return scorer.transform(df)
+    return M.positive_probability(scorer, df)
+
+
+def logistic_job_path(spark: SparkSession, folder: str, out: str | None = None) -> str:
+    return out or output_path(spark, "logistic_regression_job", source=folder)
+
+
+def logistic_regression_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Prepare, choose C by 5-fold CV, refit on 'train', report validation metrics, write the submission.
+
+    Written under ``out``: the prepared table and its preparation, the CV
+    scores, the fitted model, the validation metrics, confusion cells and ROC
+    curve, and the submission CSV.
+    """
+    out = logistic_job_path(spark, folder, out)
+    p = prepare(spark, tables(spark, folder), out + "/prepared")
+    results, chosen = cross_validate_logistic(spark, p)
+    spark.createDataFrame(
+        [(j, C, f, acc, j == chosen) for j, C, f, acc in results],
+        "c_index int, C double, fold int, accuracy double, chosen boolean",
+    ).write.mode("overwrite").parquet(out + "/cv_scores")
+    train = training_rows(spark, p).select("features", M.LABEL_DOUBLE).cache()
+    try:
+        fit = fit_logistic(train, M.LOGISTIC_CS[chosen])
+    finally:
+        train.unpersist()
+    scorer = fit.scorer()
+    scorer.write().overwrite().save(out + "/model")
+    return _finish(spark, p, scorer, out)
+
+
+def random_search(
+    spark: SparkSession,
+    p: Prepared,
+    model: str,
+    store_path: str,
+    n_iter: int = 100,
+    seed: int = 42,
+    k: int = 3,
+    parallelism: int = 4,
+) -> tuple[list[int], dict]:
+    """Fold accuracies of ``n_iter`` drawn candidates; finished fits are kept at ``store_path``.
+
+    Returns the drawn grid indices (in draw order) and the score dictionary
+    keyed by (model, candidate, fold).
+    """
+    grid = M.grid_points(M.FOREST_GRID if model == "forest" else M.BOOSTED_GRID)
+    drawn = M.draw_candidates(len(grid), n_iter, seed)
+    num_features = len(p.layout())
+    store = ScoreStore(spark, store_path)
+    done = store.load()
+    tasks = [M.FitTask(model, ci, gi, f, grid[gi]) for ci, gi in enumerate(drawn) for f in range(k)]
+    if all((t.model, t.candidate, t.fold) in done for t in tasks):
+        return drawn, done
+    folds = fold_rows(spark, p, k)
+    sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
+    try:
+        def fit_and_score(t: M.FitTask) -> float:
+            fit_rows = folds.filter(F.col("fold") != t.fold)
+            if model == "forest":
+                est = M.random_forest(t.params, num_features, seed)
+            else:
+                est = M.boosted_trees(t.params, sum(v for f, v in sizes.items() if f != t.fold), seed)
+            return M.accuracy_of(est.fit(fit_rows), folds.filter(F.col("fold") == t.fold))
+
+        scores = M.run_fits(tasks, fit_and_score, done, store.record, parallelism)
+    finally:
+        folds.unpersist()
+    return drawn, scores
+
+
+def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n_iter: int, parallelism: int) -> DataFrame:
+    out = out or output_path(spark, f"{model}_search_job", source=folder)
+    p = prepare(spark, tables(spark, folder), out + "/prepared")
+    drawn, scores = random_search(spark, p, model, out + "/fold_scores", n_iter=n_iter, parallelism=parallelism)
+    best = M.best_candidate(scores, model)
+    grid = M.grid_points(M.FOREST_GRID if model == "forest" else M.BOOSTED_GRID)
+    params = grid[drawn[best]]
+    spark.createDataFrame(
+        [(model, best, drawn[best], str(sorted(params.items())))], "model string, candidate int, grid_index int, params string"
+    ).write.mode("overwrite").parquet(out + "/best_params")
+    train = training_rows(spark, p)
+    if model == "forest":
+        est = M.random_forest(params, len(p.layout()))
+    else:
+        est = M.boosted_trees(params, train.count())
+    fitted = est.fit(train)
+    fitted.write().overwrite().save(out + "/model")
+    return _finish(spark, p, fitted, out)
+
+
+def random_forest_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
+                      parallelism: int = 4) -> DataFrame:
+    """Random search over the forest grid (3-fold accuracy), refit the best, report, write the submission."""
+    return _search_job(spark, folder, "forest", out, n_iter, parallelism)
+
+
+def boosted_trees_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
+                      parallelism: int = 4) -> DataFrame:
+    """Random search over the boosting grid (3-fold accuracy), refit the best, report, write the submission."""
+    return _search_job(spark, folder, "boosted", out, n_iter, parallelism)
+
+
+def random_search_cv(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
+                     parallelism: int = 4) -> DataFrame:
+    """Fold accuracies of 100 drawn candidates for the forest and for boosted trees (600 fits)."""
+    out = out or output_path(spark, "random_search_cv", source=folder)
+    p = prepare(spark, tables(spark, folder), out + "/prepared")
+    for model in ("forest", "boosted"):
+        random_search(spark, p, model, out + "/fold_scores", n_iter=n_iter, parallelism=parallelism)
+    return ScoreStore(spark, out + "/fold_scores").frame()
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation AUC, accuracy and log loss of the three tuned models side by side."""
+    parts = []
+    for name, job, path in (
+        ("logistic", logistic_regression_job, logistic_job_path(spark, folder)),
+        ("forest", random_forest_job, output_path(spark, "forest_search_job", source=folder)),
+        ("boosted", boosted_trees_job, output_path(spark, "boosted_search_job", source=folder)),
+    ):
+        job(spark, folder)
+        parts.append(spark.read.parquet(path + "/validation_metrics").select(F.lit(name).alias("model"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("model", "auc", "accuracy", "log_loss", "n")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -59,12 +60,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tabrisk/{name}-{uuid.uuid4().hex}"
 
 
-def output_path(spark: SparkSession, name: str, base: str | None = None) -> str:
+def output_path(spark: SparkSession, name: str, base: str | None = None, source: str | None = None) -> str:
     """Where a job writes a named output table.
 
     ``base`` wins when given; otherwise outputs go under the checkpoint root so
-    that every executor and a restarted driver see them.
+    that every executor and a restarted driver see them.  ``source`` (the
+    input folder) keeps the outputs of different inputs apart, and lets a
+    restarted job find what an earlier run of the same job already wrote.
     """
     if base:
         return os.path.join(base, name)
-    return f"{checkpoint_root(spark)}/tabrisk/out/{name}"
+    tag = "" if source is None else "/" + hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tabrisk/out/{name}{tag}"
