@@ -42,13 +42,26 @@ def prepared_inputs(spark: SparkSession, folder: str, out: str | None = None) ->
     return prepare(spark, tables(spark, folder), out)
 
 
+def fixed_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows in a layout that depends only on their time position, not on how they were produced.
+
+    Seeded learners (bootstrap samples, feature subsets) draw per partition
+    and row, so the same rows in a different order give a different model.
+    Hash-partitioning on the unique position and sorting within partitions
+    makes reruns with the same seed repeat their fits.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "position").sortWithinPartitions("position")
+
+
 def training_rows(spark: SparkSession, p: Prepared) -> DataFrame:
-    return M.with_label(p.split(spark, "train"))
+    return fixed_layout(M.with_label(p.split(spark, "train")))
 
 
 def fold_rows(spark: SparkSession, p: Prepared, k: int) -> DataFrame:
     """'train' rows with their unshuffled stratified fold, cached for repeated fits."""
-    return M.with_label(stratified_folds(p.split(spark, "train"), k)).cache()
+    return fixed_layout(M.with_label(stratified_folds(p.split(spark, "train"), k))).cache()
 
 
 # ---------------------------------------------------------------- grids
