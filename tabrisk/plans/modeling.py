@@ -18,7 +18,7 @@ from tabrisk.operators import models as M
 from tabrisk.operators.logistic import LinearScorer
 from tabrisk.operators.models import ScoreStore
 from tabrisk.sources import sinks
-from tabrisk.operators.logistic import LogisticFit, fit_logistic as solve_logistic, fit_logistic_many
+from tabrisk.operators.logistic import LogisticFit, fit_logistic as solve_logistic, fit_logistic_many, held_out_accuracy
 from tabrisk.operators.ordering import stratified_folds
 from tabrisk.plans.preparation import Prepared, fit_preparation, prepare
 from tabrisk.plans.common import tables
@@ -119,25 +119,16 @@ def cross_validate_logistic(spark: SparkSession, p: Prepared, k: int = 5):
     """Held-out accuracy of every (C, fold) pair and the chosen C index (best mean, ties to smaller C).
 
     All 10 x k fits are solved together, one pass over the fold rows per
-    Newton iteration; the held-out accuracies are then one grouped pass.
+    Newton iteration, and their held-out accuracies come from one more pass.
     """
     folds = fold_rows(spark, p, k).select("features", M.LABEL_DOUBLE, LABEL, "fold")
     try:
         specs = [(C, f) for C in M.LOGISTIC_CS for f in range(k)]
         fits = fit_logistic_many(folds, specs, label=M.LABEL_DOUBLE, fold="fold")
-        results = []
-        scored = None
-        for (C, f), fit, idx in zip(specs, fits, range(len(specs))):
-            held = fit.scorer().transform(folds.filter(F.col("fold") == f)).select(
-                F.lit(idx).alias("m"), LABEL, "score"
-            )
-            scored = held if scored is None else scored.unionByName(held)
-        hit = F.when(F.when(F.col("score") > 0.5, 1).otherwise(0) == F.col(LABEL), 1.0).otherwise(0.0)
-        acc = {r["m"]: r["a"] for r in scored.groupBy("m").agg(F.avg(hit).alias("a")).collect()}
-        for idx, (C, f) in enumerate(specs):
-            results.append((M.LOGISTIC_CS.index(C), C, f, acc[idx]))
+        accs = held_out_accuracy(folds, fits, [f for _, f in specs], label=M.LABEL_DOUBLE, fold="fold")
     finally:
         folds.unpersist()
+    results = [(j, C, f, accs[j * k + f]) for j, C in enumerate(M.LOGISTIC_CS) for f in range(k)]
     means: dict[int, list[float]] = {}
     for j, _C, _f, a in results:
         means.setdefault(j, []).append(a)

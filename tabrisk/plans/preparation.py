@@ -206,3 +206,26 @@ def prepare_model_inputs(spark: SparkSession, folder: str, out: str | None = Non
         KEY, "split", LABEL, F.posexplode(vector_to_array("features")).alias("pos", "value")
     )
     return long.join(F.broadcast(names), "pos").select(KEY, "split", LABEL, "feature", "value")
+
+
+_COLS_CTE = "cols AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col, {i} AS ord, '{'text' if c in TEXT_COLUMNS else 'numeric'}' AS kind, "
+    f"avg({_missing_sql(c)}) AS share FROM stacked"
+    for i, c in enumerate(CANDIDATES)
+) + "\n)"
+_LEVELS_CTE = "lv AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{c}' AS col, \"{c}\" AS level FROM stacked WHERE \"{c}\" IS NOT NULL"
+    for c in CANDIDATES
+    if c in TEXT_COLUMNS
+) + "\n)"
+FEATURE_VECTOR_LAYOUT_SQL = f"""WITH {STACKED_CTE},
+{_COLS_CTE},
+{_LEVELS_CTE},
+ind AS (SELECT lv.col, cols.ord, lv.level, row_number() OVER (PARTITION BY lv.col ORDER BY lv.level) AS r
+        FROM lv JOIN cols ON lv.col = cols.col WHERE cols.share <= 0.25 AND cols.kind = 'text'),
+feat AS (SELECT 0 AS grp, ord, 0 AS r, col AS feature, col AS source_column, CAST(NULL AS VARCHAR) AS level
+         FROM cols WHERE kind = 'numeric' AND share <= 0.25
+         UNION ALL
+         SELECT 1, ord, r, col || '_' || level, col, level FROM ind WHERE r > 1)
+SELECT CAST(row_number() OVER (ORDER BY grp, ord, r) - 1 AS INTEGER) AS position, feature, source_column, level
+FROM feat"""
