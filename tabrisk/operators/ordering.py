@@ -56,6 +56,17 @@ def with_position(
     unspecified order.  ``buckets`` is the number of range partitions
     (default: ``spark.sql.shuffle.partitions``).
     """
+    return positioned_with_count(df, order_by, position, buckets, seed)[0]
+
+
+def positioned_with_count(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    position: str = "position",
+    buckets: int | None = None,
+    seed: int = 17,
+) -> tuple[DataFrame, int]:
+    """:func:`with_position` and the row count, which the per-partition counts give for free."""
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_columns(order_by) + [F.col(_TIE)]
@@ -78,11 +89,12 @@ def with_position(
         running += row["count"]
     schema = StructType([StructField(_BUCKET, LongType(), False), StructField(_OFFSET, LongType(), False)])
     offset_df = spark.createDataFrame(offsets, schema)
-    return (
+    out = (
         frozen.join(F.broadcast(offset_df), _BUCKET)
         .withColumn(position, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("long"))
         .drop(_BUCKET, _LOCAL, _OFFSET)
     )
+    return out, running
 
 
 def time_order(joined: DataFrame, time: str = TIME, key: str = KEY, position: str = "position") -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabrisk.functions.columns import is_missing, is_numeric_type
+from tabrisk.operators.aggregate import collect_aggregates
 
 
 class _PrepParams(Params):
@@ -50,14 +51,8 @@ class _PrepParams(Params):
 
 
 def missing_shares(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Share of null or NaN cells per column, from one aggregation."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    if not columns:
-        return {}
-    row = df.agg(
-        *[F.avg(is_missing(F.col(c), types[c]).cast("double")).alias(f"_m{i}") for i, c in enumerate(columns)]
-    ).collect()[0]
-    return {c: (row[f"_m{i}"] if row[f"_m{i}"] is not None else 1.0) for i, c in enumerate(columns)}
+    """Share of null or NaN cells per column (missing counts over the row count)."""
+    return column_summaries(df, columns, [])[0]
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, int]]:
@@ -69,8 +64,8 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         present = F.when(~is_missing(F.col(c), types[c]), x)
-        aggs += [F.avg(present).alias(f"_a{i}"), F.sum(is_missing(F.col(c), types[c]).cast("long")).alias(f"_n{i}")]
-    row = df.agg(*aggs).collect()[0]
+        aggs += [(f"_a{i}", F.avg(present), 2), (f"_n{i}", F.sum(is_missing(F.col(c), types[c]).cast("long")), 1)]
+    row = collect_aggregates(df, aggs)
     return {c: (row[f"_a{i}"], int(row[f"_n{i}"] or 0)) for i, c in enumerate(columns)}
 
 
@@ -98,7 +93,7 @@ def modes(counts: DataFrame) -> DataFrame:
 def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     if not columns:
         return {}
-    row = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(columns)]).collect()[0]
+    row = collect_aggregates(df, [(f"_n{i}", F.count(F.when(F.col(c).isNull(), 1)), 1) for i, c in enumerate(columns)])
     return {c: int(row[f"_n{i}"]) for i, c in enumerate(columns)}
 
 
@@ -124,7 +119,8 @@ class FeaturePreparer(Estimator, _PrepParams, DefaultParamsReadable, DefaultPara
         levels: dict[str, list[str]] = {c: [] for c in text}
         fills_text = {}
         if text:
-            # Pass 2: value counts of the kept text columns.
+            # Pass 2: value counts of the kept text columns.  The level count per
+            # column is checked first, so only bounded level lists are collected.
             counts = value_counts(df, text).cache()
             try:
                 sizes = {
@@ -134,9 +130,14 @@ class FeaturePreparer(Estimator, _PrepParams, DefaultParamsReadable, DefaultPara
                 too_many = {c: k for c, k in sizes.items() if k > self.getOrDefault(self.maxLevels)}
                 if too_many:
                     raise ValueError(f"too many levels for one-hot encoding: {too_many}; raise maxLevels or drop them")
-                for r in counts.select("column", "value").collect():
+                best: dict[str, tuple[int, str]] = {}
+                for r in counts.collect():
                     levels[r["column"]].append(r["value"])
-                fills_text = {r["column"]: r["fill_value"] for r in modes(counts).collect()}
+                    current = best.get(r["column"])
+                    # Most frequent value; equal counts take the smallest value.
+                    if current is None or (-r["c"], r["value"]) < (-current[0], current[1]):
+                        best[r["column"]] = (r["c"], r["value"])
+                fills_text = {c: v for c, (_n, v) in best.items()}
             finally:
                 counts.unpersist()
         model = FeaturePreparerModel(
@@ -156,15 +157,21 @@ class FeaturePreparer(Estimator, _PrepParams, DefaultParamsReadable, DefaultPara
 def column_summaries(
     df: DataFrame, columns: Sequence[str], numeric: Sequence[str]
 ) -> tuple[dict[str, float], dict[str, float | None]]:
-    """Missing share of every column and mean of every numeric column, in one aggregation."""
+    """Missing share of every column and mean of every numeric column.
+
+    Missing cells are counted with one-slot sums and divided by the row
+    count, and the aggregates run in code-generation-sized chunks.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.avg(is_missing(F.col(c), types[c]).cast("double")).alias(f"_m{i}") for i, c in enumerate(columns)]
+    aggs = [("_rows", F.count(F.lit(1)), 1)]
+    aggs += [(f"_m{i}", F.sum(is_missing(F.col(c), types[c]).cast("long")), 1) for i, c in enumerate(columns)]
     aggs += [
-        F.avg(F.when(~is_missing(F.col(c), types[c]), F.col(c).cast("double"))).alias(f"_a{i}")
+        (f"_a{i}", F.avg(F.when(~is_missing(F.col(c), types[c]), F.col(c).cast("double"))), 2)
         for i, c in enumerate(numeric)
     ]
-    row = df.agg(*aggs).collect()[0]
-    shares = {c: (row[f"_m{i}"] if row[f"_m{i}"] is not None else 1.0) for i, c in enumerate(columns)}
+    row = collect_aggregates(df, aggs)
+    rows = row["_rows"]
+    shares = {c: (row[f"_m{i}"] / rows if rows else 1.0) for i, c in enumerate(columns)}
     means = {c: row[f"_a{i}"] for i, c in enumerate(numeric)}
     return shares, means
 

@@ -28,15 +28,26 @@ def label_rates(df: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     )
 
 
-def missing_fractions(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def missing_fractions(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), chunk: int = 80
+) -> DataFrame:
     """Long table (by..., column, null_fraction): share of null or NaN cells per column.
 
-    One aggregation computes every column's share, then ``unpivot`` turns the
-    single wide row (per group) into one row per column.
+    One aggregation per ``chunk`` columns computes every column's share (a
+    table of up to ``chunk`` candidate columns needs a single pass), then an
+    explode turns each wide row (per group) into one row per column.
     """
+    if len(columns) > chunk:
+        parts = [missing_fractions(df, columns[i : i + chunk], by, chunk) for i in range(0, len(columns), chunk)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [
-        F.avg(is_missing(F.col(c), types[c]).cast("double")).alias(f"_m{i}") for i, c in enumerate(columns)
+    # One-slot sums keep the aggregation inside code generation for up to
+    # about 90 columns; the share is the missing count over the group's rows.
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+        F.sum(is_missing(F.col(c), types[c]).cast("long")).alias(f"_m{i}") for i, c in enumerate(columns)
     ]
     wide = df.groupBy(*by).agg(*aggs)
     stacked = wide.select(
@@ -44,7 +55,7 @@ def missing_fractions(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("null_fraction"))
+                    F.struct(F.lit(c).alias("column"), (F.col(f"_m{i}") / F.col("_rows")).alias("null_fraction"))
                     for i, c in enumerate(columns)
                 ]
             )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import is_numeric_type
 from tabrisk.operators.joins import PERIOD_FLAG
-from tabrisk.operators.ordering import freeze, split_cut, with_position
+from tabrisk.operators.ordering import freeze, positioned_with_count, split_cut
 from tabrisk.operators.prepare import FeaturePreparer, FeaturePreparerModel, missing_shares, null_counts
 from tabrisk.plans.common import candidate_columns, stacked, tables
 from tabrisk.plans.inputs import CANDIDATES, STACKED_CTE, TEXT_COLUMNS, _missing_sql
@@ -36,7 +36,6 @@ class Prepared:
 
     path: str
     model: FeaturePreparerModel
-    rows: int
     labelled_rows: int
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -70,8 +69,7 @@ def prepare(
     s = freeze(stacked(t), "stacked")
     model = fit_preparation(s, fit_on)
     encoded = model.transform(s).select(KEY, LABEL, TIME, PERIOD_FLAG, "features")
-    labelled = with_position(encoded.filter(F.col(PERIOD_FLAG)).drop(PERIOD_FLAG), [TIME, KEY])
-    n = labelled.count()
+    labelled, n = positioned_with_count(encoded.filter(F.col(PERIOD_FLAG)).drop(PERIOD_FLAG), [TIME, KEY])
     cut = split_cut(n, train_share)
     train_part = labelled.withColumn(
         "split", F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("validation"))
@@ -85,15 +83,14 @@ def prepare(
     rows = train_part.select(*PREPARED_COLUMNS).unionByName(test_part.select(*PREPARED_COLUMNS))
     rows.write.mode("overwrite").partitionBy("split").parquet(out + "/rows")
     model.write().overwrite().save(out + "/preparation")
-    total = spark.read.parquet(out + "/rows").count()
-    return Prepared(out + "/rows", model, total, n)
+    return Prepared(out + "/rows", model, n)
 
 
 def load_prepared(spark: SparkSession, out: str) -> Prepared:
     """Open a prepared table written by :func:`prepare`, with its saved preparation."""
     model = FeaturePreparerModel.load(out + "/preparation")
     table = spark.read.parquet(out + "/rows")
-    return Prepared(out + "/rows", model, table.count(), table.filter(F.col("split") != "test").count())
+    return Prepared(out + "/rows", model, table.filter(F.col("split") != "test").count())
 
 
 def layout_frame(spark: SparkSession, model: FeaturePreparerModel) -> DataFrame:

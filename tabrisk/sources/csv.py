@@ -3,7 +3,7 @@
 Spark's CSV reader takes a single null token, and a stray 'NA' would make its
 schema inference call a numeric column text.  So every column is read as a
 string, the missing tokens become nulls, and each column's type is inferred
-in one aggregation of ``try_cast`` checks: bigint if every present value is an
+in one pass of ``try_cast`` checks: bigint if every present value is an
 integer, else double if every present value is a number, else string.
 Leading and trailing spaces are kept; 'T' and 'F' stay strings.
 """
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabrisk.operators.aggregate import collect_aggregates
+
 # Cell values read as missing, as common data tools do by default.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -55,14 +57,14 @@ def _is_number(c):
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
-    """'bigint', 'double' or 'string' per column, from one aggregation over all columns."""
+    """'bigint', 'double' or 'string' per column, from counting aggregates over all columns."""
     aggs = []
     for i, c in enumerate(df.columns):
         present = F.col(c).isNotNull()
-        aggs.append(F.count(F.when(present & ~_is_integer(c), 1)).alias(f"i{i}"))
-        aggs.append(F.count(F.when(present & ~_is_number(c), 1)).alias(f"d{i}"))
-        aggs.append(F.count(F.when(present, 1)).alias(f"n{i}"))
-    row = df.agg(*aggs).collect()[0]
+        aggs.append((f"i{i}", F.count(F.when(present & ~_is_integer(c), 1)), 1))
+        aggs.append((f"d{i}", F.count(F.when(present & ~_is_number(c), 1)), 1))
+        aggs.append((f"n{i}", F.count(F.when(present, 1)), 1))
+    row = collect_aggregates(df, aggs)
     types = {}
     for i, c in enumerate(df.columns):
         if row[f"n{i}"] == 0:
