@@ -43,18 +43,20 @@ SELECT t.TransactionID, CAST(NULL AS INTEGER), t.TransactionDT, t.TransactionAmt
 FROM test_transaction t LEFT JOIN test_identity i ON t.TransactionID = i.TransactionID"""
 
 
-def _fan_out(transactions: DataFrame, identity: DataFrame, period: str) -> DataFrame:
-    id_counts = identity.groupBy(KEY).agg(F.count(F.lit(1)).alias("matches"))
+def _fan_out(spark: SparkSession, transactions: DataFrame, identity: DataFrame, period: str) -> DataFrame:
+    id_counts = identity.groupBy(KEY).agg(F.count(F.lit(1)).alias("m"))
     tx_keys = transactions.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
     both = tx_keys.join(id_counts, KEY, "full")
-    matched = (
-        both.filter(F.col("rows").isNotNull())
-        .groupBy(F.coalesce(F.col("matches"), F.lit(0)).cast("int").alias("matches"))
-        .agg(F.sum("rows").alias("n"))
-    )
-    orphans = both.filter(F.col("rows").isNull()).agg(F.coalesce(F.sum("matches"), F.lit(0)).alias("n"))
-    orphans = orphans.select(F.lit(-1).alias("matches"), F.col("n").cast("long").alias("n"))
-    return matched.unionByName(orphans).select(F.lit(period).alias("period"), "matches", F.col("n").cast("long"))
+    # One grouped pass: keys with transactions count their rows under their match
+    # count; keys with identity rows only count those rows under -1.
+    orphan = F.col("rows").isNull()
+    hist = both.groupBy(
+        F.when(orphan, F.lit(-1)).otherwise(F.coalesce(F.col("m"), F.lit(0))).cast("int").alias("matches")
+    ).agg(F.sum(F.when(orphan, F.col("m")).otherwise(F.col("rows"))).cast("long").alias("n"))
+    # The orphan row is always present, with n = 0 when there are none.
+    always = spark.createDataFrame([(-1,)], "matches int")
+    hist = always.join(hist, "matches", "full").select("matches", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    return hist.select(F.lit(period).alias("period"), "matches", "n")
 
 
 def identity_match_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +66,8 @@ def identity_match_histogram(spark: SparkSession, folder: str) -> DataFrame:
     repeated keys never multiply rows.
     """
     t = tables(spark, folder)
-    return _fan_out(t.train_transaction, t.train_identity, "train").unionByName(
-        _fan_out(t.test_transaction, t.test_identity, "test")
+    return _fan_out(spark, t.train_transaction, t.train_identity, "train").unionByName(
+        _fan_out(spark, t.test_transaction, t.test_identity, "test")
     )
 
 

@@ -18,10 +18,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import is_numeric_type
 from tabrisk.operators.joins import PERIOD_FLAG
 from tabrisk.operators.ordering import freeze, positioned_with_count, split_cut
-from tabrisk.operators.prepare import FeaturePreparer, FeaturePreparerModel, missing_shares, null_counts
+from tabrisk.operators.prepare import (
+    FeaturePreparer,
+    FeaturePreparerModel,
+    column_means,
+    missing_shares,
+    null_counts,
+)
 from tabrisk.plans.common import candidate_columns, stacked, tables
 from tabrisk.plans.inputs import CANDIDATES, STACKED_CTE, TEXT_COLUMNS, _missing_sql
 from tabrisk.session import output_path, scratch_path
@@ -50,8 +55,12 @@ class Prepared:
 
 
 def fit_preparation(t: FraudTables | DataFrame, fit_on: str = "all") -> FeaturePreparerModel:
-    """Fit the preparation on the stacked rows ('all') or on the labelled rows only ('train')."""
-    s = t if isinstance(t, DataFrame) else stacked(t)
+    """Fit the preparation on the stacked rows ('all') or on the labelled rows only ('train').
+
+    Given the tables, the stacked join is written once first, since fitting
+    reads it in several passes.
+    """
+    s = t if isinstance(t, DataFrame) else freeze(stacked(t), "stacked")
     source = s if fit_on == "all" else s.filter(F.col(PERIOD_FLAG))
     return FeaturePreparer(inputCols=candidate_columns(s)).fit(source)
 
@@ -103,7 +112,7 @@ def layout_frame(spark: SparkSession, model: FeaturePreparerModel) -> DataFrame:
 def drop_sparse_columns(spark: SparkSession, folder: str, limit: float = 0.25) -> DataFrame:
     """Missing share of every candidate column and whether it survives (share <= 0.25)."""
     s = stacked(tables(spark, folder))
-    shares = missing_shares(s, candidate_columns(s))
+    shares = missing_shares(s, candidate_columns(s))  # one pass while under the code-generation width
     return spark.createDataFrame(
         [(c, v, v <= limit) for c, v in shares.items()], "column string, null_fraction double, kept boolean"
     )
@@ -118,14 +127,10 @@ DROP_SPARSE_COLUMNS_SQL = f"WITH {STACKED_CTE}\n" + "\nUNION ALL\n".join(
 
 def impute_mean_values(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fill value and filled-cell count of every kept numeric column."""
-    t = tables(spark, folder)
-    model = fit_preparation(t)
-    s = stacked(t)
-    types = {f.name: f.dataType for f in s.schema.fields}
-    from tabrisk.operators.prepare import column_means
-
+    s = freeze(stacked(tables(spark, folder)), "stacked")
+    model = fit_preparation(s)
     means = column_means(s, model.getOrDefault(model.numericCols))
-    rows = [(c, m, k) for c, (m, k) in means.items() if is_numeric_type(types[c])]
+    rows = [(c, m, k) for c, (m, k) in means.items()]
     return spark.createDataFrame(rows, "column string, fill_value double, n_filled bigint")
 
 
@@ -139,9 +144,8 @@ IMPUTE_MEAN_VALUES_SQL = f"WITH {STACKED_CTE}\n" + "\nUNION ALL\n".join(
 
 def impute_mode_values(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent value (ties: smallest) and null count of every kept text column."""
-    t = tables(spark, folder)
-    model = fit_preparation(t)
-    s = stacked(t)
+    s = freeze(stacked(tables(spark, folder)), "stacked")
+    model = fit_preparation(s)
     cols = model.getOrDefault(model.textCols)
     nulls = null_counts(s, cols)
     rows = [(c, fill, nulls[c]) for c, fill in zip(cols, model.getOrDefault(model.textFills))]
