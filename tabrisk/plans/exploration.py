@@ -431,3 +431,32 @@ def approx_distinct_cards(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return both.groupBy(PRODUCT).agg(
         F.count(F.lit(1)).alias("n"), F.approx_count_distinct(CARD, rsd).alias("cards")
     )
+
+
+def email_domain_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate per purchaser e-mail domain after folding case and surrounding spaces.
+
+    Delivered domains differ by case or a stray space ('MailHub.example',
+    ' mailhub.example'); grouping them shows how much the variants split the
+    signal.  One row per folded non-null domain: domain, variants (distinct
+    raw spellings), n, frauds, fraud_rate.
+    """
+    tx = tables(spark, folder).train_transaction.filter(F.col("P_emaildomain").isNotNull())
+    folded = tx.select(
+        F.lower(F.trim(F.col("P_emaildomain"))).alias("domain"), F.col("P_emaildomain").alias("raw"), LABEL
+    )
+    # Counting per (domain, raw spelling) first keeps every group small before the second grouping.
+    per_raw = folded.groupBy("domain", "raw").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(LABEL).cast("long")).alias("frauds")
+    )
+    return per_raw.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("n").alias("n"),
+        F.sum("frauds").alias("frauds"),
+        (F.sum("frauds") / F.sum("n")).alias("fraud_rate"),
+    )
+
+
+EMAIL_DOMAIN_VARIANTS_SQL = """SELECT lower(trim(P_emaildomain)) AS domain, CAST(count(DISTINCT P_emaildomain) AS BIGINT) AS variants,
+       CAST(count(*) AS BIGINT) AS n, CAST(sum(isFraud) AS BIGINT) AS frauds, sum(isFraud) / count(*) AS fraud_rate
+FROM train_transaction WHERE P_emaildomain IS NOT NULL GROUP BY 1"""

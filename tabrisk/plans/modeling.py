@@ -305,19 +305,19 @@ def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n
 
 
 def random_forest_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 6) -> DataFrame:
     """Random search over the forest grid (3-fold accuracy), refit the best, report, write the submission."""
     return _search_job(spark, folder, "forest", out, n_iter, parallelism)
 
 
 def boosted_trees_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 6) -> DataFrame:
     """Random search over the boosting grid (3-fold accuracy), refit the best, report, write the submission."""
     return _search_job(spark, folder, "boosted", out, n_iter, parallelism)
 
 
 def random_search_cv(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
-                     parallelism: int = 4) -> DataFrame:
+                     parallelism: int = 6) -> DataFrame:
     """Fold accuracies of 100 drawn candidates for the forest and for boosted trees (600 fits)."""
     out = out or output_path(spark, "random_search_cv", source=folder)
     p = prepare(spark, tables(spark, folder), out + "/prepared")

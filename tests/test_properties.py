@@ -164,3 +164,25 @@ def test_logistic_solution_zeroes_the_gradient(spark):
         p = 1 / (1 + np.exp(-(x @ w + b)))
         grad = np.concatenate([x.T @ (p - y) / n + w / (C * n), [np.mean(p - y)]])
         assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_rolling_totals_match_brute_force_for_a_hot_key(spark):
+    from tabrisk.operators.windows import rolling_totals
+
+    rnd = random.Random(9)
+    # A hot key with most rows over many days, negative offsets and repeated rows.
+    rows = [(i, 1 if rnd.random() < 0.6 else rnd.randrange(2, 6), rnd.randrange(-3 * 86400, 20 * 86400), float(rnd.randrange(1, 100)))
+            for i in range(400)]
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "id long, k long, t long, a double")
+    spans = (("day", 86400), ("week", 7 * 86400))
+    got = {(r["id"], r["t"]): (r["n_day"], r["amount_day"], r["n_week"], r["amount_week"])
+           for r in rolling_totals(df, "k", "t", "a", spans).collect()}
+    assert len(rolling_totals(df, "k", "t", "a", spans).collect()) == len(rows)
+    for i, k, t, _a in rows:
+        same = [(t2, a2) for _i2, k2, t2, a2 in rows if k2 == k]
+        want = []
+        for _, s in spans:
+            inside = [a2 for t2, a2 in same if t - s <= t2 < t]
+            want += [len(inside), float(sum(inside))]
+        assert got[(i, t)] == tuple(want)
