@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import is_missing, is_numeric_type
+from tabrisk.functions.columns import is_numeric_type
 from tabrisk.operators import profile
-from tabrisk.operators.joins import PERIOD_FLAG, unstack_train_test as unstack
+from tabrisk.operators.joins import unstack_train_test as unstack
 from tabrisk.plans.common import JOIN_VIEW_COLUMNS, candidate_columns, joined_test, joined_train, stacked, tables
 from tabrisk.sources.tables import KEY, LABEL
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concurrent.futures import ThreadPoolExecutor
-
 from tabrisk.functions.columns import predicted_class
 from tabrisk.operators import metrics
 from tabrisk.operators import models as M
@@ -22,7 +20,7 @@ from tabrisk.operators.logistic import LogisticFit, fit_logistic as solve_logist
 from tabrisk.operators.ordering import stratified_folds
 from tabrisk.plans.preparation import Prepared, fit_preparation, prepare
 from tabrisk.plans.common import tables
-from tabrisk.session import output_path, scratch_path
+from tabrisk.session import output_path
 from tabrisk.sources.tables import KEY, LABEL
 
 # Fixed parameters of the single-model queries.
@@ -148,7 +146,8 @@ def logistic_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trees
 
-def forest_model(spark: SparkSession, folder: str) -> DataFrame:
+def forest_model(spark: SparkSession, folder: str):
+    """The fixed-parameter forest fitted on 'train' rows, with the prepared inputs it used."""
     p = prepared_inputs(spark, folder)
     model = M.random_forest(FOREST_MODEL_PARAMS, len(p.layout())).fit(training_rows(spark, p))
     return p, model

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import stand_in_score
 from tabrisk.plans.common import tables
