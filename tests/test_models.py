@@ -97,3 +97,27 @@ def test_search_keeps_finished_fits(spark, small_folder, scratch, monkeypatch):
     monkeypatch.setattr(M, "random_forest", lambda *a, **k: calls.append(a) or pytest.fail("refitted a finished fit"))
     drawn2, again = modeling.random_search(spark, p, "forest", store, n_iter=2, k=3)
     assert drawn2 == drawn and again == scores and not calls
+
+
+def test_boosted_trees_score_every_validation_row(spark, small_folder):
+    p = modeling.prepared_inputs(spark, small_folder)
+    expected = p.split(spark, "validation").count()
+    rows = modeling.boosted_trees_model(spark, small_folder).collect()
+    assert len(rows) == expected
+    assert all(r["score"] is not None and 0.0 <= r["score"] <= 1.0 for r in rows)
+
+
+def test_search_job_refits_the_best_and_writes_its_reports(spark, small_folder, scratch):
+    out = f"{scratch}/forest_job"
+    sub = modeling.random_forest_job(spark, small_folder, out=out, n_iter=2, parallelism=2)
+    ids = spark.read.parquet(f"{small_folder}/test_transaction.parquet").select("TransactionID").distinct().count()
+    assert sub.count() == ids == sub.select("TransactionID").distinct().count()
+    assert sub.filter((F.col("isFraud") < 0) | (F.col("isFraud") > 1) | F.col("isFraud").isNull()).count() == 0
+    best = spark.read.parquet(out + "/best_params").first()
+    scores = spark.read.parquet(out + "/fold_scores/fit-*")
+    assert scores.count() == 6
+    means = {r["candidate"]: r["m"] for r in scores.groupBy("candidate").agg(F.avg("accuracy").alias("m")).collect()}
+    assert best["candidate"] == sorted(means, key=lambda c: (-means[c], c))[0]
+    metrics = spark.read.parquet(out + "/validation_metrics").first()
+    assert 0.0 <= metrics["auc"] <= 1.0 and metrics["log_loss"] >= 0.0
+    assert spark.read.parquet(out + "/roc_curve").count() >= 2
