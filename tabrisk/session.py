@@ -67,8 +67,12 @@ def output_path(spark: SparkSession, name: str, base: str | None = None, source:
     that every executor and a restarted driver see them.  ``source`` (the
     input folder) keeps the outputs of different inputs apart, and lets a
     restarted job find what an earlier run of the same job already wrote.
+    The library version is part of the location, so a new version never
+    resumes checkpoints or stored models written by an older one.
     """
     if base:
         return os.path.join(base, name)
-    tag = "" if source is None else "/" + hashlib.sha1(source.encode()).hexdigest()[:12]
+    from tabrisk import __version__
+
+    tag = "" if source is None else "/" + hashlib.sha1(f"{__version__}:{source}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tabrisk/out/{name}{tag}"
