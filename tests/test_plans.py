@@ -31,3 +31,23 @@ def test_hourly_rate_reads_three_columns(spark, small_folder):
     plan = _plan(exploration.fraud_rate_by_hour(spark, small_folder))
     tx_scan = [line for line in plan.splitlines() if "train_transaction.parquet" in line][0]
     assert "ReadSchema: struct<TransactionID:bigint,isFraud:int,TransactionDT:bigint>" in tx_scan
+
+
+@pytest.mark.parametrize("query_name", ["card_velocity", "time_order", "roc_curve", "stratified_folds"])
+def test_no_single_partition_window(spark, small_folder, query_name):
+    from tabrisk.plans import evaluation as ev, features, splits
+
+    query = {"card_velocity": features.card_velocity, "time_order": splits.time_order,
+             "roc_curve": ev.roc_curve, "stratified_folds": splits.stratified_folds}[query_name]
+    df = query(spark, small_folder)
+    df.collect()
+    plan = _plan(df)
+    assert "SinglePartition" not in plan
+
+
+def test_rolling_window_is_split_by_anchor_day(spark, small_folder):
+    from tabrisk.plans import features
+
+    plan = _plan(features.card_velocity(spark, small_folder))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_anchor" in line for line in windows)
