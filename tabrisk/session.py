@@ -76,3 +76,10 @@ def output_path(spark: SparkSession, name: str, base: str | None = None, source:
 
     tag = "" if source is None else "/" + hashlib.sha1(f"{__version__}:{source}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tabrisk/out/{name}{tag}"
+
+
+def file_status(spark: SparkSession, path: str):
+    """The Hadoop status of a file or folder on any storage that Spark can read; None if there is none."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(target) if files.exists(target) else None
