@@ -4,8 +4,8 @@ A plain ``row_number()`` over an unpartitioned window moves every row into one
 task.  :func:`with_position` instead
 
 1. range-partitions the rows on the sort key (Spark samples the boundaries;
-   a random tie-breaker lets even a group of identical keys spread over
-   several partitions),
+   a hash of the whole row breaks ties, so even a group of identical keys
+   spreads over several partitions, and a rerun task deals its rows alike),
 2. sorts within each partition and numbers rows there, reading the partition
    number and the in-partition index from ``monotonically_increasing_id`` in
    the same stage, so no second shuffle is needed,
@@ -21,11 +21,15 @@ balance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, MapType, StructField, StructType
 
 from tabrisk.session import scratch_path
 from tabrisk.sources.tables import KEY, LABEL, TIME
@@ -43,6 +47,11 @@ def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _small(offsets: DataFrame, rows: int) -> DataFrame:
+    """Offsets to join with: broadcast unless there are too many partitions for that."""
+    return F.broadcast(offsets) if rows <= MAX_BROADCAST_OFFSETS else offsets
+
+
 def with_position(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -71,7 +80,7 @@ def positioned_with_count(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_columns(order_by) + [F.col(_TIE)]
     numbered = (
-        df.withColumn(_TIE, F.rand(seed))
+        df.withColumn(_TIE, F.xxhash64(F.lit(seed), *[f.name for f in df.schema if not isinstance(f.dataType, MapType)]))
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_BUCKET, F.spark_partition_id().cast("long"))
@@ -81,8 +90,6 @@ def positioned_with_count(
     frozen = freeze(numbered, "position")
 
     counts = frozen.groupBy(_BUCKET).count().collect()
-    if len(counts) > MAX_BROADCAST_OFFSETS:
-        raise ValueError(f"{len(counts)} range partitions; use fewer buckets")
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[_BUCKET]):
         offsets.append((row[_BUCKET], running))
@@ -90,7 +97,7 @@ def positioned_with_count(
     schema = StructType([StructField(_BUCKET, LongType(), False), StructField(_OFFSET, LongType(), False)])
     offset_df = spark.createDataFrame(offsets, schema)
     out = (
-        frozen.join(F.broadcast(offset_df), _BUCKET)
+        frozen.join(_small(offset_df, len(offsets)), _BUCKET)
         .withColumn(position, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("long"))
         .drop(_BUCKET, _LOCAL, _OFFSET)
     )
@@ -219,9 +226,8 @@ def running_totals(
     frozen = freeze(ranged, "running")
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(F.col(c)).alias(f"_s{i}") for i, c in enumerate(sums)]
     totals = sorted(frozen.groupBy(_BUCKET).agg(*aggs).collect(), key=lambda r: r[_BUCKET])
-    if len(totals) > MAX_BROADCAST_OFFSETS:
-        raise ValueError(f"{len(totals)} range partitions; use fewer buckets")
-    rows, acc = [], [0] * (len(sums) + 1)
+    zeros = [Decimal(0) if isinstance(df.schema[c].dataType, DecimalType) else 0 for c in sums]
+    rows, acc = [], [0, *zeros]
     for r in totals:
         rows.append(tuple([r[_BUCKET]] + acc))
         acc = [acc[0] + r["_n"]] + [acc[i + 1] + (r[f"_s{i}"] or 0) for i in range(len(sums))]
@@ -231,9 +237,30 @@ def running_totals(
         fields.append(StructField(f"_o{i}", sum_types[c] if c in sum_types else LongType(), True))
     offsets = spark.createDataFrame(rows, StructType(fields))
     w = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = frozen.join(F.broadcast(offsets), _BUCKET).withColumn(
+    out = frozen.join(_small(offsets, len(rows)), _BUCKET).withColumn(
         position, (F.col("_o_n") + F.row_number().over(w)).cast("long")
     )
     for i, c in enumerate(sums):
         out = out.withColumn(prefix + c, F.col(f"_o{i}") + F.sum(F.col(c)).over(w))
     return out.drop(_BUCKET, "_o_n", *[f"_o{i}" for i in range(len(sums))])
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float]) -> dict[object, list[float]]:
+    """Quantiles of the non-null values of each group, interpolated linearly between neighbours.
+
+    Rows are counted per distinct value and the counts summed in order over all partitions, so no
+    task holds a group's values; only the values next to a quantile reach the driver.  The groups
+    must be few.  A group without values is left out.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
+    summed = running_totals(counts, [group, value], ["c"])
+    before = F.col("cum_c") - F.col("c")
+    places = {}
+    for r in summed.groupBy(group).agg(F.min(before).alias("start"), F.sum("c").alias("n")).collect():
+        places[r[group]] = [(r["start"] + math.floor(h), r["start"] + math.ceil(h), h % 1) for h in ((r["n"] - 1) * p for p in probabilities)]
+    wanted = {at for found in places.values() for low, high, _ in found for at in (low, high)}
+    if not wanted:
+        return {}
+    near = summed.filter(reduce(or_, [(before <= at) & (F.col("cum_c") > at) for at in wanted])).select(value, before.alias("first"), "cum_c").collect()
+    value_at = {at: r[value] for at in wanted for r in near if r["first"] <= at < r["cum_c"]}
+    return {g: [value_at[low] + (value_at[high] - value_at[low]) * part for low, high, part in found] for g, found in places.items()}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from tabrisk.operators.ordering import exact_quantiles
 from tabrisk.functions.columns import is_missing
 
 POPULATION = "population"
@@ -166,26 +167,24 @@ def density_histogram(values: DataFrame, value: str, exact: bool = True, max_bin
 
     ``values`` holds (population, value).  Quartiles are exact percentiles with
     linear interpolation, or ``percentile_approx`` when ``exact`` is false (for
-    inputs too large to hold each group's distinct values).  density = count /
+    inputs where sorting the distinct values takes too long).  density = count /
     (population n * bin width).
     """
     x = F.col(value)
-    quart = (
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
-        if exact
-        else F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), 10000).cast("array<double>")
-    )
+    quarters = [0.25, 0.75]
+    approximate = [] if exact else [F.percentile_approx(x, quarters, 10000).cast("array<double>").alias("q")]
     stats = (
         values.groupBy(POPULATION)
-        .agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), quart.alias("q"))
+        .agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), *approximate)
         .collect()
     )
+    quartiles = exact_quantiles(values, POPULATION, value, quarters) if exact else {r[POPULATION]: r["q"] for r in stats}
     specs, sizes = {}, {}
     for r in stats:
         if not r["n"]:
             continue
         lo, hi = widened_range(r["lo"], r["hi"])
-        k = freedman_diaconis_bins(r["n"], r["lo"], r["hi"], r["q"][0], r["q"][1], max_bins)
+        k = freedman_diaconis_bins(r["n"], r["lo"], r["hi"], *quartiles[r[POPULATION]], max_bins)
         specs[r[POPULATION]] = (lo, hi, k)
         sizes[r[POPULATION]] = r["n"]
     if not specs:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import day_of_offset
 from tabrisk.functions.columns import hour_of_day as hour_col
 from tabrisk.functions.columns import log_amount as log_col
+from tabrisk.operators.ordering import exact_quantiles
 from tabrisk.operators import profile
 from tabrisk.operators.joins import left_join_identity
 from tabrisk.plans.common import JOIN_VIEW_COLUMNS, joined_train, tables
@@ -159,15 +160,17 @@ def amount_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Count, zero amounts, min, max, mean, sample sd and median of the amount per label."""
     tx = tables(spark, folder).train_transaction
     a = F.when(~F.isnan(AMOUNT), F.col(AMOUNT))
-    return tx.groupBy(LABEL).agg(
+    medians = exact_quantiles(tx.select(LABEL, a.alias("a")), LABEL, "a", [0.5])
+    median = F.coalesce(F.lit(None).cast("double"), *[F.when(F.col(LABEL).eqNullSafe(label), m) for label, (m,) in medians.items()])
+    profile = tx.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(a == 0, 1).otherwise(0)).cast("long").alias("zero_amounts"),
         F.min(a).alias("min_amount"),
         F.max(a).alias("max_amount"),
         F.avg(a).alias("mean_amount"),
         F.stddev_samp(a).alias("stddev_amount"),
-        F.percentile(a, 0.5).alias("median_amount"),
     )
+    return profile.withColumn("median_amount", median)
 
 
 AMOUNT_PROFILE_BY_LABEL_SQL = """WITH a AS (SELECT isFraud, CASE WHEN NOT isnan(TransactionAmt) THEN TransactionAmt END AS a
