@@ -3,8 +3,9 @@
 Spark's CSV reader takes a single null token, and a stray 'NA' would make its
 schema inference call a numeric column text.  So every column is read as a
 string, the missing tokens become nulls, and each column's type is inferred
-in one pass of ``try_cast`` checks: bigint if every present value is an
-integer, else double if every present value is a number, else string.
+in one pass: bigint if every present value is an integer, else double if every
+present value is written as a number, else string.  Codes such as '1D' are
+strings, although a cast would take them for numbers.
 Leading and trailing spaces are kept; 'T' and 'F' stay strings.
 """
 
@@ -22,9 +23,6 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Text forms that the numeric casts accept but that are not plain numbers.
-_NON_NUMERIC = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
-
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as a string, nothing trimmed, quoted fields honoured."""
@@ -32,7 +30,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)  # quoted fields may hold line ends
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "\u0000never\u0000")
@@ -53,7 +51,7 @@ def _is_integer(c):
 
 
 def _is_number(c):
-    return F.col(c).try_cast("double").isNotNull() & ~F.lower(F.trim(F.col(c))).isin(list(_NON_NUMERIC))
+    return F.col(c).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
