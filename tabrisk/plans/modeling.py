@@ -7,6 +7,8 @@ feature vectors and the same time split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ FOREST_MODEL_PARAMS = {
     "bootstrap": True,
     "criterion": "gini",
 }
+#: Rows in a partition of a search's fits: several fits run at once, so small data needs few tasks for each.
+SEARCH_PARTITION_ROWS = 50_000
 BOOSTED_MODEL_PARAMS = {"max_depth": 6, "min_child_weight": 1, "gamma": 0.0, "colsample_bytree": 0.5}
 
 
@@ -57,9 +61,9 @@ def training_rows(spark: SparkSession, p: Prepared) -> DataFrame:
     return fixed_layout(M.with_label(p.split(spark, "train")))
 
 
-def fold_rows(spark: SparkSession, p: Prepared, k: int) -> DataFrame:
+def fold_rows(spark: SparkSession, p: Prepared, k: int, partitions: int | None = None) -> DataFrame:
     """'train' rows with their unshuffled stratified fold, cached for repeated fits."""
-    return fixed_layout(M.with_label(stratified_folds(p.split(spark, "train"), k))).cache()
+    return fixed_layout(M.with_label(stratified_folds(p.split(spark, "train"), k)), partitions).cache()
 
 
 # ---------------------------------------------------------------- grids
@@ -119,13 +123,14 @@ def cross_validate_logistic(spark: SparkSession, p: Prepared, k: int = 5):
     All 10 x k fits are solved together, one pass over the fold rows per
     Newton iteration, and their held-out accuracies come from one more pass.
     """
-    folds = fold_rows(spark, p, k).select("features", M.LABEL_DOUBLE, LABEL, "fold")
+    rows = fold_rows(spark, p, k)
+    folds = rows.select("features", M.LABEL_DOUBLE, LABEL, "fold")
     try:
         specs = [(C, f) for C in M.LOGISTIC_CS for f in range(k)]
         fits = fit_logistic_many(folds, specs, label=M.LABEL_DOUBLE, fold="fold")
         accs = held_out_accuracy(folds, fits, [f for _, f in specs], label=M.LABEL_DOUBLE, fold="fold")
     finally:
-        folds.unpersist()
+        rows.unpersist()
     results = [(j, C, f, accs[j * k + f]) for j, C in enumerate(M.LOGISTIC_CS) for f in range(k)]
     means: dict[int, list[float]] = {}
     for j, _C, _f, a in results:
@@ -261,14 +266,20 @@ def random_search(
     grid = M.grid_points(M.FOREST_GRID if model == "forest" else M.BOOSTED_GRID)
     drawn = M.draw_candidates(len(grid), n_iter, seed)
     num_features = len(p.layout())
-    store = ScoreStore(spark, store_path)
-    done = store.load()
-    tasks = [M.FitTask(model, ci, gi, f, grid[gi]) for ci, gi in enumerate(drawn) for f in range(k)]
-    if all((t.model, t.candidate, t.fold) in done for t in tasks):
-        return drawn, done
-    folds = fold_rows(spark, p, k)
-    sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
-    try:
+    store = ScoreStore(spark, store_path, seed)
+    done = store.load(model)
+    # Candidates that give the same forest are fitted once.
+    groups: dict[object, list[M.FitTask]] = {}
+    for ci, gi in enumerate(drawn):
+        for f in range(k):
+            if (gi, f) not in done:
+                fit = M.distinct_forest(grid[gi], num_features) if model == "forest" else gi
+                groups.setdefault((fit, f), []).append(M.FitTask(model, ci, gi, f, grid[gi]))
+    if groups:
+        n = p.split(spark, "train").count()
+        folds = fold_rows(spark, p, k, math.ceil(n / SEARCH_PARTITION_ROWS) or 1)
+        sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
+
         def fit_and_score(t: M.FitTask) -> float:
             fit_rows = folds.filter(F.col("fold") != t.fold)
             if model == "forest":
@@ -277,10 +288,16 @@ def random_search(
                 est = M.boosted_trees(t.params, sum(v for f, v in sizes.items() if f != t.fold), seed)
             return M.accuracy_of(est.fit(fit_rows), folds.filter(F.col("fold") == t.fold))
 
-        scores = M.run_fits(tasks, fit_and_score, done, store.record, parallelism)
-    finally:
-        folds.unpersist()
-    return drawn, scores
+        def record(t: M.FitTask, accuracy: float) -> None:
+            for same in next(g for g in groups.values() if g[0] is t):
+                store.record(same, accuracy)
+                done[same.grid_index, same.fold] = accuracy
+
+        try:
+            M.run_fits([g[0] for g in groups.values()], fit_and_score, record, parallelism)
+        finally:
+            folds.unpersist()
+    return drawn, {(model, ci, f): done[gi, f] for ci, gi in enumerate(drawn) for f in range(k)}
 
 
 def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n_iter: int, parallelism: int) -> DataFrame:
