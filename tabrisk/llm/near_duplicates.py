@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from tabrisk.sources.tables import read_table
 
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+#: Slots of the table that tells which texts a join may need.
+SLOTS = 1 << 22
 #: Texts of one bucket that a task compares with as many others at a time.
-BLOCK = 512
+BLOCK = 1024
 #: A pair's registers agree this often at least if its similarity is 0.8, but for one pair in millions.
 AGREEMENT = 0.62
 
@@ -89,25 +92,65 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep)) for c in ("a", "b")], names=["a", "b"])
 
 
-def _block_pairs(key: tuple, block: pa.Table) -> pa.Table:
-    """Pairs between two blocks of a bucket that are in different classes and agree in enough registers."""
+def _term_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text, in order, as 64-bit integers."""
+    for batch in batches:
+        texts, sets = batch.column("text").to_pylist(), []
+        for part in slices(texts):
+            text, terms, _ = weighted_terms(*shingle_hashes(texts[part]))
+            sets += [x.tobytes() for x in np.split(terms, np.searchsorted(text, np.arange(1, part.stop - part.start)))]
+        yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "terms": pa.array(sets, pa.binary())})
+
+
+def _block_links(key: tuple, block: pa.Table) -> pa.Table:
+    """Links between two blocks of a bucket that join texts of different classes.
+
+    A text is compared exactly with those that agree with it in enough registers and aren't in its
+    class yet.  Links within a class add nothing, so there are fewer links than texts.
+    """
     low, high = key[1].as_py(), key[2].as_py()
     at, node, component = (block.column(c).to_numpy() for c in ("block", "node", "component"))
+    component = component.copy()
     registers = np.frombuffer(b"".join(block.column("registers").to_pylist()), np.uint8).reshape(len(at), -1)
-    left, right = np.flatnonzero(at == low), np.flatnonzero(at == high)
-    found = [np.zeros((0, 2), np.int64)]
+    terms = [np.frombuffer(x, np.uint64) for x in block.column("terms").to_pylist()]
+    sizes = np.array([len(x) for x in terms])
+    left, right, links = np.flatnonzero(at == low), np.flatnonzero(at == high), []
     for i in left:
-        others = right[(component[right] != component[i]) & ((low != high) | (node[right] > node[i]))]
-        near = others[(registers[others] == registers[i]).mean(axis=1) >= AGREEMENT]
-        found.append(np.stack([np.full(len(near), node[i]), node[near]], axis=1))
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+        others = right[component[right] != component[i]]
+        others = others[(registers[others] == registers[i]).mean(axis=1) >= AGREEMENT]
+        if not len(others):
+            continue
+        found = np.concatenate([terms[j] for j in others])
+        same = terms[i][np.minimum(np.searchsorted(terms[i], found), sizes[i] - 1)] == found
+        shared = np.add.reduceat(same, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        for j in others[shared >= SIMILARITY * (sizes[i] + sizes[others] - shared)]:
+            if component[j] != component[i]:
+                links.append((node[i], node[j]))
+                component[component == component[j]] = component[i]
+    return pa.table({c: pa.array([link[k] for link in links], pa.int64()) for k, c in enumerate("ab")})
+
+
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each of the nodes.
+
+    A table of slots, as large for any input, tells most other texts apart before the join
+    shuffles the rest.
+    """
+    slots = nodes.select(F.pmod("node", F.lit(SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    taken = np.zeros(SLOTS, bool)
+    taken[slots] = True
+    shared = texts.sparkSession.sparkContext.broadcast(taken)
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(node: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[node.to_numpy() % SLOTS])
+
+    return texts.filter(may_be_wanted("node")).join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Candidate pairs ``(a, b)`` that hold on their texts."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = texts.join(ends, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
+    texts = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long")
 
@@ -129,7 +172,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     banded = sketches.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("top")).filter("a != top").drop("top")
     members = written(banded.join(buckets, "band").distinct(), "band-members")
-    links = written(_verified(members.select("a", F.col("node").alias("b")).filter("a != b").distinct(), texts), "links")
+    pairs = written(members.select("a", F.col("node").alias("b")).filter("a != b").distinct(), "pairs")
+    links = written(_verified(pairs, texts), "links")
     components = connected_components(links)
 
     # Texts of one bucket that the comparison with its smallest node left in several classes.
@@ -144,14 +188,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     other = F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
     rest = written(rest.select("band", "node", "component", "block", other), "open-buckets")
     if not rest.isEmpty():
+        chosen = _texts_of(texts, rest.select("node").distinct())
         registers = sketches.groupBy("node").agg(F.min("registers").alias("registers"))
-        pairs = (
-            rest.join(registers, "node")
+        more = (
+            rest.join(chosen.mapInArrow(_term_sets, "node long, terms binary").join(registers, "node"), "node")
             .groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .applyInArrow(_block_pairs, "a long, b long")
+            .applyInArrow(_block_links, "a long, b long")
         )
-        links = links.union(_verified(written(pairs.distinct(), "open-pairs"), texts))
-        components = connected_components(links)
+        components = connected_components(links.union(more))
 
     classes = sketches.select("doc_id", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("doc_id"), F.col("doc_id").alias("id"), F.col("node").alias("text"))).alias("first")
