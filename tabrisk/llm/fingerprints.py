@@ -22,6 +22,8 @@ from tabrisk.sources.tables import read_table
 
 SAMPLES = 64
 FEATURE_BITS = 16
+#: Documents that a task holds as Python strings at a time.
+ROWS = 256
 #: Documents in one range of ids, which a task puts in order.
 RANGE = 2048
 
@@ -40,7 +42,7 @@ def fingerprints(texts: list[str | None]) -> np.ndarray:
     out = np.zeros((len(texts), SAMPLES), np.uint16)
     scale, rate, shift = _variables()
     single = scale + rate * (shift - 1)  # the draws of features that occur once
-    for part in slices(texts):
+    for part in slices(texts, 1 << 19):
         hashes, first = word_hashes(texts[part])
         hashes &= ~np.uint64((1 << 64 - FEATURE_BITS) - 1)
         text, terms, counts = weighted_terms(hashes, first)
@@ -72,7 +74,9 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            yield batch.append_column(name, _hex(fingerprints(batch.column(text).to_pylist())))
+            for start in range(0, batch.num_rows, ROWS):
+                some = batch.slice(start, ROWS)
+                yield some.append_column(name, _hex(fingerprints(some.column(text).to_pylist())))
 
     return docs.mapInArrow(batches, docs.withColumn(name, F.lit(None).cast("string")).schema)
 
@@ -108,9 +112,9 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
         for batch in source:
             keys = batch.column("_key").to_numpy()
             copies = np.flatnonzero(np.isin(keys, list(copied_to)))
-            parts = np.append(np.searchsorted(splits, keys, "right"), [copied_to[k] for k in keys[copies].tolist()]).astype(np.int64)
-            rows = batch.take(pa.array(np.append(np.arange(len(keys)), copies)))
-            yield rows.append_column("_part", pa.array(parts)).append_column("_copy", pa.array(np.arange(len(parts)) >= len(keys)))
+            targets = np.array([copied_to[k] for k in keys[copies].tolist()], np.int64)
+            for rows, parts, copy in ((batch, np.searchsorted(splits, keys, "right"), False), (batch.take(pa.array(copies)), targets, True)):
+                yield rows.append_column("_part", pa.array(parts)).append_column("_copy", pa.array([copy] * len(parts), pa.bool_()))
 
     keyed = docs.withColumn("_key", key)
     spread = keyed.mapInArrow(dealt, keyed.withColumns({"_part": F.lit(0).cast("long"), "_copy": F.lit(False)}).schema)
