@@ -108,17 +108,20 @@ def _train(examples: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray
     return FactorizationMachine(float(bias), weights, vectors)
 
 
-def fit(labelled: DataFrame, examples: int = EXAMPLES, seed: int = 11) -> FactorizationMachine:
-    """Learn ``toxic`` (0 or 1) from ``text``; rows where either is null teach nothing.
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, seed: int = 11) -> FactorizationMachine:
+    """Learn ``toxic`` (0 or 1) of ``labels`` from the ``text`` of the document with the same ``doc_id``.
 
-    About ``examples`` texts of each label are sampled at most, and count for as many as they
-    stand for.  Without labelled rows, every text scores the same low value.
+    Rows where one of them is null teach nothing.  About ``examples`` labels of each kind are
+    sampled, by a hash of the id, and count for as many as they stand for.  The sample is small
+    enough to go to the documents, so no text is shuffled.  Without labelled documents, every
+    text scores the same low value.
     """
-    labelled = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").filter("toxic in (0, 1) and text is not null")
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and doc_id is not null")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = {label: min(1.0, examples / n) for label, n in counts.items()}
     wanted = F.when(F.col("toxic") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0))
-    sample = labelled.filter(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < wanted * (1 << 20))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < wanted * (1 << 20)).limit(4 * examples)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null").select("toxic", "text")
 
     def hashed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -152,5 +155,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

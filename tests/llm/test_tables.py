@@ -131,7 +131,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def operators(spark):
     """Every operator on documents, with models that know nothing where one is needed."""
-    nothing = spark.createDataFrame([], "text string, lang string, toxic int")
+    nothing = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     return {
         "encode": byte_pairs.encode,
         "fingerprint": fingerprints.add_fingerprint,
@@ -142,7 +142,7 @@ def operators(spark):
         "private data": private_data.find_private_data,
         "redaction": private_data.redact,
         "token counts": token_counts.count_tokens,
-        "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit(nothing)),
+        "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit(nothing, nothing)),
     }
 
 
