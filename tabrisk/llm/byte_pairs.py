@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm.text import CODE_POINTS, WHITE_SPACE, code_points, slices
+from tabrisk.llm.text import CODE_POINTS, WHITE_SPACE, code_points, small_batches
 from tabrisk.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -202,11 +202,9 @@ def on_texts(columns: list[str], work: Callable[[list[str]], dict]) -> Callable[
     """A mapInArrow function: ``columns`` as they are, and the arrays that ``work`` makes of some whole texts."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in small_batches(source):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for part in slices(texts):
-                kept = {c: batch.column(c)[part.start : part.stop] for c in columns}
-                yield pa.RecordBatch.from_pydict(kept | work(texts[part]))
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | work(texts))
 
     return batches
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.llm.subwords import SubwordClassifier, fit
+from tabrisk.llm.text import small_batches
 from tabrisk.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -32,7 +33,7 @@ def identify_languages(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in source:
+        for batch in small_batches(source):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             probabilities = model.probabilities(texts)
             known = np.array([t.isalpha() or any(map(str.isalpha, t)) for t in texts], bool)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.llm.components import connected_components, written
-from tabrisk.llm.text import mix, shingle_hashes, slices, uniform, weighted_terms
+from tabrisk.llm.text import mix, shingle_hashes, small_batches, uniform, weighted_terms
 from tabrisk.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -59,46 +59,37 @@ def signatures(text: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for part in slices(texts, 1 << 21):
-            some = texts[part]
-            text, terms, counts = weighted_terms(*shingle_hashes(some))
-            found = signatures(text, terms, 1 + np.log(counts), len(some), BANDS * ROWS)
-            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(some), 1))
-            for row in range(ROWS):
-                bands = mix(bands ^ found[:, row::ROWS])
-            full = np.bincount(text, minlength=len(some)) > 0
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(full * BANDS)).astype(np.int32), bands[full].view(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c)[part.start : part.stop] for c in ("doc_id", "node")), lists, pa.array([x.tobytes() for x in found.astype(np.uint8)])],
-                names=["doc_id", "node", "bands", "registers"],
-            )
+    for batch in small_batches(batches):
+        n = batch.num_rows
+        text, terms, counts = weighted_terms(*shingle_hashes(batch.column("text").to_pylist()))
+        found = signatures(text, terms, 1 + np.log(counts), n, BANDS * ROWS)
+        bands = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
+        for row in range(ROWS):
+            bands = mix(bands ^ found[:, row::ROWS])
+        full = np.bincount(text, minlength=n) > 0
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(full * BANDS)).astype(np.int32), bands[full].view(np.int64).ravel())
+        registers = pa.array([x.tobytes() for x in found.astype(np.uint8)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), lists, registers], names=["doc_id", "node", "bands", "registers"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose texts share enough distinct shingles."""
-    for batch in batches:
-        left, right = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
-        keep = np.zeros(len(left), bool)
-        for part in slices([x + y for x, y in zip(left, right)], 1 << 21):
-            n = part.stop - part.start
-            text, terms, _ = weighted_terms(*shingle_hashes(left[part] + right[part]))
-            size = np.bincount(text, minlength=2 * n)
-            # A term that both texts hold comes twice once the two sides carry one number.
-            both = np.sort((text % n).astype(np.uint64) << np.uint64(44) | terms)
-            shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(44)).astype(np.int64), minlength=n)
-            keep[part] = shared >= SIMILARITY * np.maximum(size[:n] + size[n:] - shared, 1)
-        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep)) for c in ("a", "b")], names=["a", "b"])
+    for batch in small_batches(batches, ("text_a", "text_b")):
+        n = batch.num_rows
+        text, terms, _ = weighted_terms(*shingle_hashes(batch.column("text_a").to_pylist() + batch.column("text_b").to_pylist()))
+        size = np.bincount(text, minlength=2 * n)
+        # A term that both texts hold comes twice once the two sides carry one number.
+        both = np.sort((text % n).astype(np.uint64) << np.uint64(44) | terms)
+        shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(44)).astype(np.int64), minlength=n)
+        keep = pa.array(shared >= SIMILARITY * np.maximum(size[:n] + size[n:] - shared, 1))
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(keep) for c in ("a", "b")], names=["a", "b"])
 
 
 def _term_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct shingles of each text, in order, as 64-bit integers."""
-    for batch in batches:
-        texts, sets = batch.column("text").to_pylist(), []
-        for part in slices(texts):
-            text, terms, _ = weighted_terms(*shingle_hashes(texts[part]))
-            sets += [x.tobytes() for x in np.split(terms, np.searchsorted(text, np.arange(1, part.stop - part.start)))]
+    for batch in small_batches(batches):
+        text, terms, _ = weighted_terms(*shingle_hashes(batch.column("text").to_pylist()))
+        sets = [x.tobytes() for x in np.split(terms, np.searchsorted(text, np.arange(1, batch.num_rows)))]
         yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "terms": pa.array(sets, pa.binary())})
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.llm.text import small_batches
 from tabrisk.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -153,7 +154,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())])
-        for batch in source:
+        for batch in small_batches(source):
             spans = [[dict(zip(("kind", "start", "end", "disguised"), s)) for s in private_spans(t.as_py())] for t in batch.column("text")]
             yield batch.append_column("spans", pa.array(spans, pa.list_(kind)))
 
@@ -168,7 +169,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in small_batches(source):
             texts = []
             for text in batch.column("text").to_pylist():
                 pieces, at = [], 0

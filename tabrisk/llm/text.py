@@ -6,14 +6,18 @@ rows of text i at ``first[i]:first[i + 1]``.  No text is cut; null counts as emp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Code points with the Unicode White_Space property.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CODE_POINTS = 0x110000
+#: Characters that share a table of powers when words are hashed; as many blocks hold any text.
+BLOCK = 1 << 16
 #: Bits of a hash that identify a term inside a batch; the bits above hold the text's number.
 TERM_BITS = 44
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -49,6 +53,21 @@ def slices(texts: list, most: int = 1 << 20) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], columns: Iterable[str] = ("text",), most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts take up to ``most`` bytes in all, or one row with longer ones.
+
+    A task that turns one slice at a time into Python strings needs little memory, whatever the size of its batches.
+    """
+    for batch in batches:
+        sizes = [pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False) for c in columns]
+        ends, start = np.cumsum(np.sum(sizes, axis=0, dtype=np.int64)), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 @cache
 def _letter_codes(letters_only: bool) -> np.ndarray:
     """A random number for each character, equal for both cases; 0 for those between words."""
@@ -64,10 +83,13 @@ def _letter_codes(letters_only: bool) -> np.ndarray:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2^64, and of its inverse."""
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    return tuple(np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (_BASE, inverse))
+def _powers() -> list[tuple[np.ndarray, np.ndarray]]:
+    """For an odd base and for its inverse modulo 2^64: the powers below a block's length, and those of the blocks' starts."""
+    tables = []
+    for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)):
+        steps = (base, pow(base, BLOCK, 1 << 64))
+        tables.append(tuple(np.cumprod(np.append(np.uint64(1), np.full(BLOCK - 1, x, np.uint64))) for x in steps))
+    return tables
 
 
 def word_hashes(texts: list, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +102,13 @@ def word_hashes(texts: list, letters_only: bool = False) -> tuple[np.ndarray, np
     values = _letter_codes(letters_only)[code_points("\n".join(texts) + "\n")]
     edges = np.flatnonzero(np.diff(values != 0, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(max(20, int(len(values)).bit_length()))
+    (powers, blocks), (inverses, inverse_blocks) = _powers()
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
+    for at in range(0, len(values), BLOCK):
+        part = values[at : at + BLOCK]
+        np.multiply(part, powers[: len(part)] * blocks[at // BLOCK], out=sums[at + 1 : at + 1 + len(part)])
+    np.cumsum(sums, out=sums)
+    hashes = mix((sums[ends] - sums[starts]) * inverses[starts % BLOCK] * inverse_blocks[starts // BLOCK])
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return hashes, np.searchsorted(starts, begins)
 
