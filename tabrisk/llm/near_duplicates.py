@@ -136,12 +136,14 @@ def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     def may_be_wanted(node: pd.Series) -> pd.Series:
         return pd.Series(shared.value[node.to_numpy() % SLOTS])
 
-    return texts.filter(may_be_wanted("node")).join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
+    # Copies of a text are merged before the shuffle, so a text with many copies is no burden on one task.
+    return texts.filter(may_be_wanted("node")).groupBy("node").agg(F.min("text").alias("text")).join(nodes, "node", "left_semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Candidate pairs ``(a, b)`` that hold on their texts."""
-    texts = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    # As a written table, so that the join can split the pairs of a hot text over several tasks.
+    texts = written(_texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "candidate-texts")
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long")
 
@@ -191,7 +193,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = sketches.select("doc_id", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("doc_id"), F.col("doc_id").alias("id"), F.col("node").alias("text"))).alias("first")
     kept = F.expr("doc_id <=> first.id and node = first.text").alias("kept")
-    return classes.join(classes.groupBy("component").agg(first), "component").select("doc_id", "node", F.col("first.id").alias("class_id"), kept)
+    firsts = written(classes.groupBy("component").agg(first), "class-firsts")
+    return classes.join(firsts, "component").select("doc_id", "node", F.col("first.id").alias("class_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
