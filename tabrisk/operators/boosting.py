@@ -1,0 +1,93 @@
+"""Gradient-boosted trees with logistic loss and second-order steps.
+
+Each round fits one regression tree to the ratio of gradient and hessian, weighted by the
+hessian.  A split then maximises the second-order gain, and a leaf holds its Newton step.  The
+result is a ``GBTClassificationModel``, which scores, saves and loads like any other.
+"""
+
+from __future__ import annotations
+
+import random
+from dataclasses import dataclass
+
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabrisk.operators.ordering import freeze
+
+#: Rounds after which the rows are written with their margins, so that no plan holds more trees.
+WRITE_EVERY = 10
+
+
+@dataclass
+class BoostedTrees:
+    """Settings of a boosted model; every tree counts at the same ``rate``.
+
+    A tree sees ``features_per_tree`` of the features, drawn once for the whole tree.  Both
+    sides of a split hold hessians of at least ``min_child_weight`` in all.  ``gamma`` is the
+    least gain of the root's split; deeper nodes are held to the same gain per unit of hessian.
+    """
+
+    num_features: int
+    features_per_tree: int
+    max_depth: int
+    min_child_weight: float
+    gamma: float = 0.0
+    rounds: int = 100
+    rate: float = 0.3
+    seed: int = 42
+    features: str = "features"
+    label: str = "_label"
+
+    def feature_subsets(self) -> list[list[int]]:
+        """The features that each round's tree may use."""
+        draw = random.Random(self.seed)
+        return [sorted(draw.sample(range(self.num_features), self.features_per_tree)) for _ in range(self.rounds)]
+
+    def fit(self, rows: DataFrame) -> GBTClassificationModel:
+        rows = rows.select(F.col(self.features).alias("features"), F.col(self.label).alias("y"), F.lit(0.0).alias("margin"))
+        trees: list[DecisionTreeRegressionModel] = []
+        for done, subset in enumerate(self.feature_subsets()):
+            if done % WRITE_EVERY == 0:
+                rows = freeze(rows, "boosting")
+            tree = self._tree(rows, subset)
+            trees.append(tree)
+            step = tree.setFeaturesCol("features").setPredictionCol("step").transform(rows)
+            rows = step.select("features", "y", (F.col("margin") + self.rate * F.col("step")).alias("margin"))
+        return self._model(trees)
+
+    def _tree(self, rows: DataFrame, subset: list[int]) -> DecisionTreeRegressionModel:
+        chance = 1 / (1 + F.exp(-F.col("margin")))
+        hessian = F.greatest(chance * (1 - chance), F.lit(1e-12))
+        rows = rows.select("features", ((F.col("y") - chance) / hessian).alias("target"), hessian.alias("hessian"))
+        total = rows.agg(F.sum("hessian")).first()[0]
+        # A feature that is zero in every row offers no split; the others keep their positions.
+        shown = set(subset)
+        mask = Vectors.dense([float(i in shown) for i in range(self.num_features)])
+        share = self.min_child_weight / total
+        tree = DecisionTreeRegressor(
+            featuresCol="shown",
+            labelCol="target",
+            weightCol="hessian",
+            maxDepth=self.max_depth if share < 0.5 else 0,
+            minWeightFractionPerNode=share if share < 0.5 else 0.0,
+            minInfoGain=2 * self.gamma / total,
+            maxMemoryInMB=1024,
+            seed=self.seed,
+        )
+        return tree.fit(ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="shown").transform(rows))
+
+    def _model(self, trees: list[DecisionTreeRegressionModel]) -> GBTClassificationModel:
+        jvm = SparkContext._active_spark_context._jvm
+        members = JavaWrapper._new_java_array([t._java_obj for t in trees], jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
+        # The classifier doubles its margin before it takes the probability.
+        weights = JavaWrapper._new_java_array([self.rate / 2] * len(trees), jvm.double)
+        name = "org.apache.spark.ml.classification.GBTClassificationModel"
+        model = GBTClassificationModel(JavaWrapper._new_java_obj(name, f"boosted-trees-{self.seed}", members, weights))
+        return model.setFeaturesCol(self.features)

@@ -79,17 +79,6 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.filter(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
 
 
-def modes(counts: DataFrame) -> DataFrame:
-    """Most frequent value per column; equal counts take the smallest value by code point."""
-    top = counts.groupBy("column").agg(F.max("c").alias("top"))
-    return (
-        counts.join(top, "column")
-        .filter(F.col("c") == F.col("top"))
-        .groupBy("column")
-        .agg(F.min("value").alias("fill_value"))
-    )
-
-
 def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     if not columns:
         return {}

@@ -35,8 +35,8 @@ FOREST_MODEL_PARAMS = {
     "bootstrap": True,
     "criterion": "gini",
 }
-#: Rows in a partition of a search's fits: several fits run at once, so small data needs few tasks for each.
-SEARCH_PARTITION_ROWS = 50_000
+#: Rows in a partition of fits that run many short jobs, so that small data needs few tasks for each.
+PARTITION_ROWS = 50_000
 BOOSTED_MODEL_PARAMS = {"max_depth": 6, "min_child_weight": 1, "gamma": 0.0, "colsample_bytree": 0.5}
 
 
@@ -57,8 +57,8 @@ def fixed_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(n, "position").sortWithinPartitions("position")
 
 
-def training_rows(spark: SparkSession, p: Prepared) -> DataFrame:
-    return fixed_layout(M.with_label(p.split(spark, "train")))
+def training_rows(spark: SparkSession, p: Prepared, partitions: int | None = None) -> DataFrame:
+    return fixed_layout(M.with_label(p.split(spark, "train")), partitions)
 
 
 def fold_rows(spark: SparkSession, p: Prepared, k: int, partitions: int | None = None) -> DataFrame:
@@ -168,8 +168,8 @@ def random_forest_model(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_trees_model(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees (100 rounds, rate 0.3, depth 6) fitted on 'train' rows, scoring 'validation' rows."""
     p = prepared_inputs(spark, folder)
-    train = training_rows(spark, p)
-    model = M.boosted_trees(BOOSTED_MODEL_PARAMS, train.count()).fit(train)
+    train = training_rows(spark, p, math.ceil(p.labelled_rows / PARTITION_ROWS) or 1)
+    model = M.boosted_trees(BOOSTED_MODEL_PARAMS, len(p.layout())).fit(train)
     val = M.with_label(p.split(spark, "validation"))
     return M.positive_probability(model, val).select(KEY, LABEL, "score")
 
@@ -277,15 +277,14 @@ def random_search(
                 groups.setdefault((fit, f), []).append(M.FitTask(model, ci, gi, f, grid[gi]))
     if groups:
         n = p.split(spark, "train").count()
-        folds = fold_rows(spark, p, k, math.ceil(n / SEARCH_PARTITION_ROWS) or 1)
-        sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
+        folds = fold_rows(spark, p, k, math.ceil(n / PARTITION_ROWS) or 1)
 
         def fit_and_score(t: M.FitTask) -> float:
             fit_rows = folds.filter(F.col("fold") != t.fold)
             if model == "forest":
                 est = M.random_forest(t.params, num_features, seed)
             else:
-                est = M.boosted_trees(t.params, sum(v for f, v in sizes.items() if f != t.fold), seed)
+                est = M.boosted_trees(t.params, num_features, seed)
             return M.accuracy_of(est.fit(fit_rows), folds.filter(F.col("fold") == t.fold))
 
         def record(t: M.FitTask, accuracy: float) -> None:
@@ -314,7 +313,7 @@ def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n
     if model == "forest":
         est = M.random_forest(params, len(p.layout()))
     else:
-        est = M.boosted_trees(params, train.count())
+        est = M.boosted_trees(params, len(p.layout()))
     fitted = est.fit(train)
     fitted.write().overwrite().save(out + "/model")
     return _finish(spark, p, fitted, out)

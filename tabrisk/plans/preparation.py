@@ -95,13 +95,6 @@ def prepare(
     return Prepared(out + "/rows", model, n)
 
 
-def load_prepared(spark: SparkSession, out: str) -> Prepared:
-    """Open a prepared table written by :func:`prepare`, with its saved preparation."""
-    model = FeaturePreparerModel.load(out + "/preparation")
-    table = spark.read.parquet(out + "/rows")
-    return Prepared(out + "/rows", model, table.filter(F.col("split") != "test").count())
-
-
 def layout_frame(spark: SparkSession, model: FeaturePreparerModel) -> DataFrame:
     rows = [(i, name, src, level) for i, (name, src, level) in enumerate(model.layout())]
     return spark.createDataFrame(rows, "position int, feature string, source_column string, level string")
@@ -190,10 +183,6 @@ def feature_vector_layout(spark: SparkSession, folder: str) -> DataFrame:
     return layout_frame(spark, fit_preparation(tables(spark, folder)))
 
 
-def num_features(spark: SparkSession, folder: str) -> int:
-    return len(fit_preparation(tables(spark, folder)).layout())
-
-
 def prepare_model_inputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The prepared rows in long form: one row per joined row and feature.
 

@@ -78,8 +78,26 @@ def output_path(spark: SparkSession, name: str, base: str | None = None, source:
     return f"{checkpoint_root(spark)}/tabrisk/out/{name}{tag}"
 
 
-def file_status(spark: SparkSession, path: str):
-    """The Hadoop status of a file or folder on any storage that Spark can read; None if there is none."""
+def _located(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, on any storage that Spark can reach."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return target, target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def file_status(spark: SparkSession, path: str):
+    """The Hadoop status of a file or folder; None if there is none."""
+    target, files = _located(spark, path)
     return files.getFileStatus(target) if files.exists(target) else None
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern."""
+    target, files = _located(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(target) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that isn't taken."""
+    start, files = _located(spark, source)
+    if file_status(spark, target) is not None or not files.rename(start, _located(spark, target)[0]):
+        raise OSError(f"{source} can't be moved to {target}")

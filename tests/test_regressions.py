@@ -12,6 +12,7 @@ from tabrisk.operators import models
 from tabrisk.operators.logistic import fit_logistic
 from tabrisk.operators.ordering import exact_quantiles
 from tabrisk.plans import modeling
+from tabrisk.sources import sinks
 from tabrisk.sources.csv import read_csv
 from tabrisk.streaming import jobs
 
@@ -81,3 +82,31 @@ def test_daily_totals_rewrite_only_the_days_of_a_batch(spark, small_folder, scra
     after = files()
     assert {d for d in after if after[d] != before.get(d)} == {days[3]}
     assert math.isclose(spark.read.parquet(f"{out}/result").filter(F.col("day") == days[3]).first()["amount_total"], table.filter(F.col("day") == days[3]).agg(F.sum("TransactionAmt")).first()[0])
+
+
+def test_merged_scores_are_read_at_the_tables_own_path(spark, scratch, monkeypatch):
+    schema = "TransactionID long, isFraud double"
+    path = f"{scratch}/merged-scores"
+    spark.createDataFrame([(1, 0.1), (2, 0.2), (3, 0.3)], schema).write.parquet(path)
+    batch = spark.createDataFrame([(2, 0.9), (4, 0.4)], schema)
+    merged = [(1, 0.1), (2, 0.9), (3, 0.3), (4, 0.4)]
+    for _ in range(2):
+        sinks.upsert(spark, path, batch)
+        assert sorted(map(tuple, spark.read.parquet(path).collect())) == merged
+
+    move = sinks.move
+
+    def fail_before_the_swap_ends(session, source, target):
+        if target == path:
+            raise OSError("stopped")
+        move(session, source, target)
+
+    monkeypatch.setattr(sinks, "move", fail_before_the_swap_ends)
+    later = spark.createDataFrame([(1, 0.7)], schema)
+    with pytest.raises(OSError):
+        sinks.upsert(spark, path, later)
+    monkeypatch.setattr(sinks, "move", move)
+    sinks.restore(spark, path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == merged
+    sinks.upsert(spark, path, later)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 0.7), *merged[1:]]
