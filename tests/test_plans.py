@@ -1,5 +1,7 @@
 """Plan shape: built-in expressions only, filters and column pruning reach the scan."""
 
+import re
+
 import pytest
 
 from tabrisk.plans import evaluation, exploration, inputs
@@ -45,9 +47,11 @@ def test_no_single_partition_window(spark, small_folder, query_name):
     assert "SinglePartition" not in plan
 
 
-def test_rolling_window_is_split_by_anchor_day(spark, small_folder):
+def test_rolling_totals_split_a_card_by_time(spark, small_folder):
+    """Windows run inside ranges of (card, time), never over all rows of a card."""
+    from tabrisk.operators.ordering import _BUCKET
     from tabrisk.plans import features
 
     plan = _plan(features.card_velocity(spark, small_folder))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("_anchor" in line for line in windows)
+    assert windows and all(re.search(rf"\], \[{_BUCKET}#\d+L?\], \[_key#\d+L? ASC NULLS FIRST, _time#\d+L? ASC", line) for line in windows)
