@@ -148,7 +148,7 @@ def operators(spark):
 
 def test_odd_rows_and_clashing_columns_pass_every_operator(spark):
     docs = spark.createDataFrame(ODD, DOCUMENTS)
-    clashing = docs.withColumns({c: F.lit("old") for c in ("score", "node", "class_id", "spans", "ids", "tree", "rate", "words", "copies", "fingerprint", "domains", "kept")})
+    clashing = docs.withColumns({c: F.lit("old") for c in ("score", "node", "class_id", "spans", "ids", "tree", "rate", "words", "tokens", "copies", "fingerprint", "domains", "kept")})
     for name, apply in operators(spark).items():
         for table in (docs, clashing):
             rows = apply(table).collect()

@@ -214,7 +214,7 @@ def test_rates_reach_the_targets(spark):
     draw = np.random.default_rng(8)
     domains = draw.dirichlet([0.5, 0.3, 0.2], 500)
     rows = [(int(w), d.tolist()) for w, d in zip(draw.integers(0, 900, 500), domains)]
-    table = spark.createDataFrame(rows, "words long, domains array<double>")
+    table = spark.createDataFrame(rows, "tokens long, domains array<double>")
     for targets, least in (({"a": 1, "b": 1, "c": 1}, 0.0), ({"a": 5, "b": 3, "c": 2.5}, 1.0)):
         steps, shares = mixing.fit_rates(table, ["a", "b", "c"], targets, least)
         rates = mixing._rates(domains, steps, least)
@@ -222,3 +222,10 @@ def test_rates_reach_the_targets(spark):
         assert rates.min() >= least
         assert expected / expected.sum() == pytest.approx(np.array(list(targets.values())) / sum(targets.values()), abs=2e-3)
         assert shares["a"][0] == pytest.approx(shares["a"][1], abs=2e-3)
+
+
+def test_documents_weigh_as_many_tokens_as_they_are_encoded_to(spark):
+    texts = ["one two three", "Donaudampfschifffahrtsgesellschaft", "日本語の文章には空白がない。", "", None]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    weighed = {r["doc_id"]: r["tokens"] for r in mixing.mixing_rates(docs, docs, "lang").collect()}
+    assert weighed == {r["doc_id"]: r["n_tokens"] for r in byte_pairs.encode(docs).collect()}
