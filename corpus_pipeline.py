@@ -34,9 +34,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return redact(docs)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of scarce languages until their shares reach the targets; all stay at least once."""
-    return mix(docs, docs, "lang")
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat documents of scarce sources until their shares reach the targets; all stay at least once."""
+    return mix(docs, docs, "source")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicate removal", keep_one_of_near_duplicates),
     ("personal data", mask_private_data),
-    ("mixing to target weights", mix_languages),
+    ("mixing to target weights", mix_sources),
     ("byte-level BPE encoding", encode_texts),
 ]
 

@@ -171,3 +171,14 @@ def test_stages_hand_on_documents(spark, small_folder):
     texts = [r["text"] for r in docs.collect()]
     assert "Some words here, [email] and more." in texts and None not in texts
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small_folder).filter("n_tokens > 0").count() == len(texts)
+
+
+def test_a_hot_source_is_brought_to_its_target(spark):
+    """Texts of all sources are alike, so only the recorded source tells them apart; one text comes from both."""
+    rows = [(i, f"some words of text number {i % 90}", "big" if i < 90 else "small") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counts = Counter(r["source"] for r in mixing.mix(docs, docs, "source", {"big": 1, "small": 1}).collect())
+    assert counts["big"] == 90 and 80 <= counts["small"] <= 100
+    unknown = docs.withColumn("source", F.expr("if(doc_id % 10 = 3, null, source)"))
+    domains = {r["doc_id"]: [p for _, p in r["domains"]] for r in mixing.mixing_rates(unknown, docs, "source").collect()}
+    assert domains[0] == [1, 0] and domains[99] == [0, 1] and 0 < domains[3][0] < 1
