@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A document is a set of five-word shingles, each weighted by one plus the logarithm of its count.
-Every shingle sends a Poisson process of arrivals, at a rate equal to its weight, to random
-registers, and each register keeps the shingle that came first.  Two documents agree in a
-register with a probability equal to their probability Jaccard similarity.  Documents that agree
+A document is a set of five-word shingles.  Every shingle sends a Poisson process of arrivals to
+random registers, at the same rate however often it occurs, and each register keeps the shingle that
+came first.  Two documents agree in a register with a probability equal to the share of their
+distinct shingles that they have in common.  Documents that agree
 in all registers of a band are candidates; a link needs at least 80% of their distinct shingles
 in common, counted exactly.  Linked documents form classes, as connected components.
 
@@ -61,8 +61,8 @@ def signatures(text: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         n = batch.num_rows
-        text, terms, counts = weighted_terms(*shingle_hashes(batch.column("text").to_pylist()))
-        found = signatures(text, terms, 1 + np.log(counts), n, BANDS * ROWS)
+        text, terms, _ = weighted_terms(*shingle_hashes(batch.column("text").to_pylist()))
+        found = signatures(text, terms, np.ones(len(terms)), n, BANDS * ROWS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
         for row in range(ROWS):
             bands = mix(bands ^ found[:, row::ROWS])

@@ -66,6 +66,16 @@ def test_a_large_group_of_near_copies_loses_no_link(spark, monkeypatch):
     assert {r["doc_id"]: r["class_id"] for r in got} == similar_classes(texts)
 
 
+def test_near_copies_that_repeat_a_passage_are_found(spark):
+    """The second text of each pair lacks the first one's end and repeats a passage fifty times."""
+    texts = {}
+    for pair in range(60):
+        words = [f"p{pair}w{i}" for i in range(104)]
+        texts |= {2 * pair: " ".join(words), 2 * pair + 1: " ".join(words[:94] + words[10:34] * 50)}
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == similar_classes(texts) == {i: i - i % 2 for i in texts}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(3, text, 1), (3, text, 1), (2, text.upper(), 2), (7, "another text altogether", 3), (None, text, 4), (8, None, 5), (9, "", 6)]
