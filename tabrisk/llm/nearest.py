@@ -98,6 +98,8 @@ class BallTree:
             if len(near) > k:
                 near = near[np.lexsort((ids[near], -scores[near]))[:k]]
             for entry in zip(scores[near].astype(np.int64).tolist(), (-ids[near]).tolist()):
+                if entry in best:  # a repeated row, seen in an earlier tree
+                    continue
                 if len(best) < k:
                     heappush(best, entry)
                 elif entry > best[0]:

@@ -103,6 +103,16 @@ def test_top_products_equal_brute_force(spark, shard, monkeypatch):
     assert sorted(map(tuple, got.collect())) == best_matches(vectors, queries, 10)
 
 
+def test_repeated_vectors_take_no_place_of_others():
+    """The same rows come in two trees of one task."""
+    draw = np.random.default_rng(4)
+    vectors = {i: draw.integers(-30, 31, 4).tolist() for i in range(100)}
+    tree, best = nearest.BallTree(np.arange(100), np.array(list(vectors.values()))), []
+    for _ in range(2):
+        tree.search(0, np.array(vectors[0]), best, -np.inf, 10)
+    assert [(-i, s) for s, i in sorted(best, reverse=True)] == [(i, s) for _, _, i, s in best_matches(vectors, [0], 10)]
+
+
 def test_vectors_with_odd_components_take_no_part(spark):
     rows = [(0, [0.5, -0.0001]), (1, [1.0, None]), (2, [float("nan"), 1.0]), (3, [float("inf"), 0.0]), (4, None), (5, []), (None, [1.0, 1.0])]
     found = nearest.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
