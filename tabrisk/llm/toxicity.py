@@ -2,7 +2,8 @@
 
 Besides a weight, every word has a vector, and the inner product of two words' vectors adds to
 the score of a text that holds both.  So an insult can count for more next to the mention of a
-group.  A text's features are its distinct words; how often they occur doesn't matter.
+group.  A text's features are its distinct words; how often they occur doesn't matter.  Only words
+that are tied to the label by themselves have a weight, but all words of enough texts have a vector.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ DIMENSIONS = 4
 EXAMPLES = 6000
 #: Strength of the pull of weights and vectors towards 0.
 PENALTY = 1e-5
+#: A word gets a vector if it occurs in as many texts of the sample.
+ENOUGH = 10
+#: Each step shortens the vectors of words that aren't tied to the label by themselves, so that chance pairs fade.
+SHRINK = 1e-4
 TOXIC = 0.7
 
 
@@ -56,7 +61,7 @@ class FactorizationMachine:
         """A probability for each text; one without known words gets that of the bias."""
         out = np.zeros(len(texts))
         for part, text, features in _features(texts):
-            known = self.weights[features] != 0
+            known = (self.weights[features] != 0) | self.vectors[features].any(axis=1)
             out[part] = self.logits(text[known], features[known], part.stop - part.start)
         return 1 / (1 + np.exp(-np.clip(out, -30, 30))) if len(texts) else out
 
@@ -84,9 +89,10 @@ def _train(examples: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray
     size = 1 << FEATURE_BITS
     rate = float(np.clip((toxic * importance).sum() / max(importance.sum(), 1e-9), 1e-3, 1 - 1e-3))
     telling = _telling_words(examples, toxic, importance, rate)
-    examples = [x[telling[x]] for x in examples]
+    paired = telling | (np.bincount(np.concatenate([np.zeros(0, np.int64), *examples]), minlength=size) >= ENOUGH)
+    examples = [x[paired[x]] for x in examples]
     bias, weights = np.log(rate / (1 - rate)), np.zeros(size, np.float32)
-    vectors = random.normal(0, 0.01, (size, DIMENSIONS)).astype(np.float32)
+    vectors = random.normal(0, 0.01, (size, DIMENSIONS)).astype(np.float32) * paired[:, None]
     weight_steps, vector_steps = np.full(size, 1e-2, np.float32), np.full((size, DIMENSIONS), 1e-2, np.float32)
     for _ in range(epochs):
         for some in np.array_split(random.permutation(len(examples)), max(1, len(examples) // batch)):
@@ -98,12 +104,15 @@ def _train(examples: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray
             error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic[some]) * importance[some] / len(some)
             own, into = np.unique(features, return_inverse=True)
             others = _sums(vectors[features], text, len(some))[text] - vectors[features]
-            slope = np.bincount(into, error[text], len(own)) + PENALTY * weights[own]
+            slope = (np.bincount(into, error[text], len(own)) + PENALTY * weights[own]) * telling[own]
             pair_slopes = np.stack([np.bincount(into, error[text] * o, len(own)) for o in others.T], axis=1) + PENALTY * vectors[own]
             weight_steps[own] += slope**2
             vector_steps[own] += pair_slopes**2
             weights[own] -= 0.3 * slope / np.sqrt(weight_steps[own])
             vectors[own] -= 0.1 * pair_slopes / np.sqrt(vector_steps[own])
+            lengths = np.sqrt((vectors[own] ** 2).sum(axis=1))
+            less = 0.1 * SHRINK * ~telling[own] / np.sqrt(vector_steps[own].mean(axis=1))
+            vectors[own] *= np.maximum(0, 1 - less / np.maximum(lengths, 1e-12))[:, None]
             bias -= 0.1 * error.sum()
     return FactorizationMachine(float(bias), weights, vectors)
 

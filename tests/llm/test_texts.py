@@ -210,6 +210,20 @@ def test_toxicity_learns_from_pairs_of_words():
     assert np.abs(model.vectors[7] @ model.vectors[8]) > 1
 
 
+def test_a_word_that_is_neutral_alone_counts_next_to_another():
+    """Made-up texts: texts with word 7 are toxic as often as any, but always next to word 8 and never without it."""
+    draw, examples, toxic = random.Random(9), [], []
+    for i in range(6000):
+        mention, insult = i % 10 == 0, i % 100 in (0, 1)
+        examples.append(np.array(sorted({*draw.sample(range(100, 2000), 12), *([7] if mention else []), *([8] if insult else [])})))
+        toxic.append(int(mention and insult or i % 10 == 5))
+    toxic, every = np.array(toxic), np.ones(6000)
+    assert toxicity._telling_words(examples, toxic, every, toxic.mean())[[7, 8]].tolist() == [False, True]
+    model = toxicity._train(examples, toxic, every)
+    logits = model.logits(np.array([0, 1, 2, 2]), np.array([7, 8, 7, 8]), 3)
+    assert logits[0] < 0 and logits[1] < 0 and logits[2] > 1
+
+
 def test_rates_reach_the_targets(spark):
     draw = np.random.default_rng(8)
     domains = draw.dirichlet([0.5, 0.3, 0.2], 500)
