@@ -7,7 +7,8 @@ feature vectors and the same time split.
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import predicted_class
 from tabrisk.operators import metrics
 from tabrisk.operators import models as M
-from tabrisk.operators.logistic import LinearScorer
 from tabrisk.operators.models import ScoreStore
+from tabrisk.operators.trees import Binned, Fit, LOGISTIC, TreeEnsemble, TreeSettings, bin_features, fit_ensemble, held_out_hits
 from tabrisk.sources import sinks
 from tabrisk.operators.logistic import LogisticFit, fit_logistic as solve_logistic, fit_logistic_many, held_out_accuracy
 from tabrisk.operators.ordering import stratified_folds
 from tabrisk.plans.preparation import Prepared, fit_preparation, prepare
 from tabrisk.plans.common import tables
-from tabrisk.session import output_path
+from tabrisk.session import file_status, output_path
 from tabrisk.sources.tables import KEY, LABEL
 
 # Fixed parameters of the single-model queries.
@@ -35,8 +36,8 @@ FOREST_MODEL_PARAMS = {
     "bootstrap": True,
     "criterion": "gini",
 }
-#: Rows in a partition of fits that run many short jobs, so that small data needs few tasks for each.
-PARTITION_ROWS = 50_000
+#: Fits of a search that run in one job; their scores are kept once it is done.
+FITS_TOGETHER = 100
 BOOSTED_MODEL_PARAMS = {"max_depth": 6, "min_child_weight": 1, "gamma": 0.0, "colsample_bytree": 0.5}
 
 
@@ -151,33 +152,38 @@ def logistic_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trees
 
-def forest_model(spark: SparkSession, folder: str):
-    """The fixed-parameter forest fitted on 'train' rows, with the prepared inputs it used."""
+def binned_rows(spark: SparkSession, p: Prepared, k: int | None = None) -> Binned:
+    """The 'train' rows for growing trees, with ``k`` unshuffled stratified folds if a search needs them."""
+    rows = p.split(spark, "train")
+    rows = rows if k is None else stratified_folds(rows, k)
+    return bin_features(rows, len(p.layout()), LABEL, "position", None if k is None else "fold")
+
+
+def tree_settings(model: str, params: dict, num_features: int, seed: int = 42) -> TreeSettings:
+    return (M.forest_settings if model == "forest" else M.boosted_settings)(params, num_features, seed)
+
+
+def _fixed_model(spark: SparkSession, folder: str, model: str, params: dict) -> tuple[Prepared, TreeEnsemble]:
     p = prepared_inputs(spark, folder)
-    model = M.random_forest(FOREST_MODEL_PARAMS, len(p.layout())).fit(training_rows(spark, p))
-    return p, model
+    return p, fit_ensemble(spark, binned_rows(spark, p), tree_settings(model, params, len(p.layout())))
 
 
 def random_forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """A 10-tree forest fitted on 'train' rows, scoring the 'validation' rows."""
-    p, model = forest_model(spark, folder)
-    val = M.with_label(p.split(spark, "validation"))
-    return M.positive_probability(model, val).select(KEY, LABEL, "score")
+    p, model = _fixed_model(spark, folder, "forest", FOREST_MODEL_PARAMS)
+    return model.transform(p.split(spark, "validation").select(KEY, LABEL, "features"))
 
 
 def boosted_trees_model(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees (100 rounds, rate 0.3, depth 6) fitted on 'train' rows, scoring 'validation' rows."""
-    p = prepared_inputs(spark, folder)
-    train = training_rows(spark, p, math.ceil(p.labelled_rows / PARTITION_ROWS) or 1)
-    model = M.boosted_trees(BOOSTED_MODEL_PARAMS, len(p.layout())).fit(train)
-    val = M.with_label(p.split(spark, "validation"))
-    return M.positive_probability(model, val).select(KEY, LABEL, "score")
+    p, model = _fixed_model(spark, folder, "boosted", BOOSTED_MODEL_PARAMS)
+    return model.transform(p.split(spark, "validation").select(KEY, LABEL, "features"))
 
 
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of fraud for every joined 'test' row from the fixed-parameter forest."""
-    p, model = forest_model(spark, folder)
-    return M.positive_probability(model, p.split(spark, "test")).select(KEY, "score")
+    p, model = _fixed_model(spark, folder, "forest", FOREST_MODEL_PARAMS)
+    return model.transform(p.split(spark, "test").select(KEY, "features"))
 
 
 # ---------------------------------------------------------------- end-to-end jobs
@@ -206,20 +212,12 @@ def validation_report(spark: SparkSession, scored: DataFrame, out: str) -> DataF
 
 def _finish(spark: SparkSession, p: Prepared, scorer, out: str) -> DataFrame:
     """Validation report, then the submission from the test rows; returns the submission."""
-    val = M.with_label(p.split(spark, "validation"))
-    validation_report(spark, score_rows(scorer, val), out)
-    test_scores = score_rows(scorer, p.split(spark, "test"))
+    validation_report(spark, scorer.transform(p.split(spark, "validation")), out)
+    test_scores = scorer.transform(p.split(spark, "test"))
     sinks.write_submission(sinks.submission(test_scores), out + "/submission")
     return sinks.read_submission(spark, out + "/submission")
 
 
-def score_rows(scorer, df: DataFrame) -> DataFrame:
-    """Probability of fraud as ``score`` from a fitted scorer or pyspark.ml model."""
-    if isinstance(scorer, LinearScorer):
-        return scorer.transform(df)
-    return M.positive_probability(scorer, df)
-
-
 def logistic_job_path(spark: SparkSession, folder: str, out: str | None = None) -> str:
     return out or output_path(spark, "logistic_regression_job", source=folder)
 
@@ -249,109 +247,92 @@ def logistic_regression_job(spark: SparkSession, folder: str, out: str | None =
 
 
 def random_search(
-    spark: SparkSession,
-    p: Prepared,
-    model: str,
-    store_path: str,
-    n_iter: int = 100,
-    seed: int = 42,
-    k: int = 3,
-    parallelism: int = 4,
+    spark: SparkSession, p: Prepared, model: str, store_path: str, n_iter: int = 100, seed: int = 42, k: int = 3
 ) -> tuple[list[int], dict]:
     """Fold accuracies of ``n_iter`` drawn candidates; finished fits are kept at ``store_path``.
 
-    Returns the drawn grid indices (in draw order) and the score dictionary
+    Forests that differ only in depth or number of trees are nested: the largest is fitted, and
+    scores for all.  Returns the drawn grid indices (in draw order) and the score dictionary
     keyed by (model, candidate, fold).
     """
     grid = M.grid_points(M.FOREST_GRID if model == "forest" else M.BOOSTED_GRID)
     drawn = M.draw_candidates(len(grid), n_iter, seed)
-    num_features = len(p.layout())
     store = ScoreStore(spark, store_path, seed)
     done = store.load(model)
-    # Candidates that give the same forest are fitted once.
-    groups: dict[object, list[M.FitTask]] = {}
+    groups: dict[tuple, list[tuple[M.FitTask, TreeSettings]]] = {}
     for ci, gi in enumerate(drawn):
+        settings = tree_settings(model, grid[gi], len(p.layout()), seed)
+        shared = settings if settings.measure == LOGISTIC else replace(settings, trees=0, max_depth=0)
         for f in range(k):
             if (gi, f) not in done:
-                fit = M.distinct_forest(grid[gi], num_features) if model == "forest" else gi
-                groups.setdefault((fit, f), []).append(M.FitTask(model, ci, gi, f, grid[gi]))
-    if groups:
-        n = p.split(spark, "train").count()
-        folds = fold_rows(spark, p, k, math.ceil(n / PARTITION_ROWS) or 1)
-
-        def fit_and_score(t: M.FitTask) -> float:
-            fit_rows = folds.filter(F.col("fold") != t.fold)
-            if model == "forest":
-                est = M.random_forest(t.params, num_features, seed)
-            else:
-                est = M.boosted_trees(t.params, num_features, seed)
-            return M.accuracy_of(est.fit(fit_rows), folds.filter(F.col("fold") == t.fold))
-
-        def record(t: M.FitTask, accuracy: float) -> None:
-            for same in next(g for g in groups.values() if g[0] is t):
-                store.record(same, accuracy)
-                done[same.grid_index, same.fold] = accuracy
-
-        try:
-            M.run_fits([g[0] for g in groups.values()], fit_and_score, record, parallelism)
-        finally:
-            folds.unpersist()
+                groups.setdefault((shared, f), []).append((M.FitTask(model, ci, gi, f), settings))
+    binned = binned_rows(spark, p, k) if groups else None
+    waiting = list(groups.values())
+    for start in range(0, len(waiting), FITS_TOGETHER):
+        together = waiting[start : start + FITS_TOGETHER]
+        fits = []
+        for members in together:
+            sizes = [(s.trees, s.max_depth) for _, s in members]
+            largest = replace(members[0][1], trees=max(t for t, _ in sizes), max_depth=max(d for _, d in sizes))
+            fits.append((Fit(largest, members[0][0].fold), sizes))
+        found = []
+        for members, (rows, hits) in zip(together, held_out_hits(spark, binned, fits)):
+            found += [(task, n / rows) for (task, _), n in zip(members, hits)]
+        store.record(found)
+        done |= {(task.grid_index, task.fold): accuracy for task, accuracy in found}
     return drawn, {(model, ci, f): done[gi, f] for ci, gi in enumerate(drawn) for f in range(k)}
 
 
-def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n_iter: int, parallelism: int) -> DataFrame:
-    out = out or output_path(spark, f"{model}_search_job", source=folder)
+def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n_iter: int) -> DataFrame:
+    out = out or search_job_path(spark, folder, model)
     p = prepare(spark, tables(spark, folder), out + "/prepared")
-    drawn, scores = random_search(spark, p, model, out + "/fold_scores", n_iter=n_iter, parallelism=parallelism)
+    drawn, scores = random_search(spark, p, model, out + "/fold_scores", n_iter=n_iter)
     best = M.best_candidate(scores, model)
-    grid = M.grid_points(M.FOREST_GRID if model == "forest" else M.BOOSTED_GRID)
-    params = grid[drawn[best]]
+    params = M.grid_points(M.FOREST_GRID if model == "forest" else M.BOOSTED_GRID)[drawn[best]]
     spark.createDataFrame(
         [(model, best, drawn[best], str(sorted(params.items())))], "model string, candidate int, grid_index int, params string"
     ).write.mode("overwrite").parquet(out + "/best_params")
-    train = training_rows(spark, p)
-    if model == "forest":
-        est = M.random_forest(params, len(p.layout()))
-    else:
-        est = M.boosted_trees(params, len(p.layout()))
-    fitted = est.fit(train)
-    fitted.write().overwrite().save(out + "/model")
+    fitted = fit_ensemble(spark, binned_rows(spark, p), tree_settings(model, params, len(p.layout())))
+    fitted.save(spark, out + "/model")
     return _finish(spark, p, fitted, out)
 
 
-def random_forest_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
-                      parallelism: int = 6) -> DataFrame:
+def search_job_path(spark: SparkSession, folder: str, model: str) -> str:
+    return output_path(spark, f"{model}_search_job", source=folder)
+
+
+def random_forest_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100) -> DataFrame:
     """Random search over the forest grid (3-fold accuracy), refit the best, report, write the submission."""
-    return _search_job(spark, folder, "forest", out, n_iter, parallelism)
+    return _search_job(spark, folder, "forest", out, n_iter)
 
 
-def boosted_trees_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
-                      parallelism: int = 6) -> DataFrame:
+def boosted_trees_job(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100) -> DataFrame:
     """Random search over the boosting grid (3-fold accuracy), refit the best, report, write the submission."""
-    return _search_job(spark, folder, "boosted", out, n_iter, parallelism)
+    return _search_job(spark, folder, "boosted", out, n_iter)
 
 
-def random_search_cv(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100,
-                     parallelism: int = 6) -> DataFrame:
+def random_search_cv(spark: SparkSession, folder: str, out: str | None = None, n_iter: int = 100) -> DataFrame:
     """Fold accuracies of 100 drawn candidates for the forest and for boosted trees (600 fits)."""
     out = out or output_path(spark, "random_search_cv", source=folder)
     p = prepare(spark, tables(spark, folder), out + "/prepared")
     for model in ("forest", "boosted"):
-        random_search(spark, p, model, out + "/fold_scores", n_iter=n_iter, parallelism=parallelism)
-    return ScoreStore(spark, out + "/fold_scores").frame()
+        random_search(spark, p, model, out + "/fold_scores", n_iter=n_iter)
+    return ScoreStore(spark, out + "/fold_scores").frame().drop("seed")
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation AUC, accuracy and log loss of the three tuned models side by side."""
+    """Validation AUC, accuracy and log loss of the three tuned models side by side.
+
+    A job that has already finished on the same input isn't run again.
+    """
     parts = []
     for name, job, path in (
         ("logistic", logistic_regression_job, logistic_job_path(spark, folder)),
-        ("forest", random_forest_job, output_path(spark, "forest_search_job", source=folder)),
-        ("boosted", boosted_trees_job, output_path(spark, "boosted_search_job", source=folder)),
+        ("forest", random_forest_job, search_job_path(spark, folder, "forest")),
+        ("boosted", boosted_trees_job, search_job_path(spark, folder, "boosted")),
     ):
-        job(spark, folder)
+        # The submission is written last.
+        if file_status(spark, path + "/submission/_SUCCESS") is None:
+            job(spark, folder)
         parts.append(spark.read.parquet(path + "/validation_metrics").select(F.lit(name).alias("model"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("model", "auc", "accuracy", "log_loss", "n")
+    return reduce(DataFrame.unionByName, parts).select("model", "auc", "accuracy", "log_loss", "n")

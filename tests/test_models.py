@@ -1,13 +1,9 @@
 """Model queries: probabilities in range, one score per key, learnable signal, resumable search."""
 
-import math
-
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tabrisk.operators import models as M
-from tabrisk.operators.boosting import BoostedTrees
 from tabrisk.plans import modeling
 from tabrisk.streaming import jobs as streaming
 
@@ -91,16 +87,17 @@ def test_logistic_job_and_stream_scores_agree(spark, medium_folder, scratch):
     assert diff["n"] == sub.count() and diff["d"] < 1e-9
 
 
-def test_search_keeps_finished_fits(spark, small_folder, scratch, monkeypatch):
+@pytest.mark.parametrize("model", ["forest", "boosted"])
+def test_search_keeps_finished_fits(spark, small_folder, scratch, monkeypatch, model):
     p = modeling.prepared_inputs(spark, small_folder)
     store = f"{scratch}/scores"
-    drawn, scores = modeling.random_search(spark, p, "forest", store, n_iter=2, k=3, parallelism=2)
+    drawn, scores = modeling.random_search(spark, p, model, store, n_iter=2, k=3)
     assert len(scores) == 6 and len(set(drawn)) == 2
     assert all(0.0 <= a <= 1.0 for a in scores.values())
-    calls = []
-    monkeypatch.setattr(M, "random_forest", lambda *a, **k: calls.append(a) or pytest.fail("refitted a finished fit"))
-    drawn2, again = modeling.random_search(spark, p, "forest", store, n_iter=2, k=3)
-    assert drawn2 == drawn and again == scores and not calls
+    _, more = modeling.random_search(spark, p, model, store, n_iter=3, k=3)
+    assert len(more) == 9 and scores.items() <= more.items()
+    monkeypatch.setattr(modeling, "held_out_hits", lambda *_: pytest.fail("refitted a finished fit"))
+    assert modeling.random_search(spark, p, model, store, n_iter=2, k=3) == (drawn, scores)
 
 
 def test_boosted_trees_score_every_validation_row(spark, small_folder):
@@ -111,39 +108,19 @@ def test_boosted_trees_score_every_validation_row(spark, small_folder):
     assert all(r["score"] is not None and 0.0 <= r["score"] <= 1.0 for r in rows)
 
 
-def _leaves(node) -> list:
-    return [node] if node.subtreeDepth() == 0 else _leaves(node.leftChild()) + _leaves(node.rightChild())
-
-
-def test_boosted_trees_keep_their_settings(spark):
-    rows = spark.range(400).select(
-        array_to_vector(F.array(*[(F.xxhash64("id", F.lit(i)) % 100).cast("double") for i in range(6)])).alias("features"), "id"
-    )
-    values = vector_to_array("features")
-    rows = rows.withColumn("_label", (values[0] + values[1] + values[2] > 20).cast("double")).cache()
-    estimator = BoostedTrees(num_features=6, features_per_tree=3, max_depth=3, min_child_weight=5, rounds=12)
-    model = estimator.fit(rows)
-    assert model.treeWeights == [0.15] * 12  # the classifier doubles the margin, so the rate is 0.3
-    subsets = estimator.feature_subsets()
-    assert len({tuple(s) for s in subsets}) > 1
-    for tree, subset in zip(model.trees, subsets):
-        used = {i for i, share in enumerate(tree.featureImportances.toArray()) if share > 0}
-        assert used <= set(subset) and len(subset) == 3
-    for tree in model.trees:
-        leaves = _leaves(tree._java_obj.rootNode())
-        assert len(leaves) == 1 or all(leaf.impurityStats().count() >= 5 for leaf in leaves)  # the sum of hessians
-    assert model.trees[0].numNodes > 1
-    assert M.accuracy_of(model, rows, "_label") > 0.85
-    # The probability is the logistic function of 0.3 times the sum of all trees.
-    first = M.positive_probability(model, rows).first()
-    margin = 0.3 * sum(tree.predict(first["features"]) for tree in model.trees)
-    assert first["score"] == pytest.approx(1 / (1 + math.exp(-margin)))
-    rows.unpersist()
+def test_comparison_reads_finished_jobs(spark, small_folder, monkeypatch):
+    for name in ("random_forest_job", "boosted_trees_job"):
+        monkeypatch.setattr(modeling, name, lambda spark, folder, job=getattr(modeling, name): job(spark, folder, n_iter=2))
+    first = {r["model"]: r for r in modeling.model_comparison(spark, small_folder).collect()}
+    assert set(first) == {"logistic", "forest", "boosted"} and len({r["n"] for r in first.values()}) == 1
+    for name in ("logistic_regression_job", "random_forest_job", "boosted_trees_job"):
+        monkeypatch.setattr(modeling, name, lambda *_: pytest.fail("ran a finished job again"))
+    assert {r["model"]: r for r in modeling.model_comparison(spark, small_folder).collect()} == first
 
 
 def test_search_job_refits_the_best_and_writes_its_reports(spark, small_folder, scratch):
     out = f"{scratch}/forest_job"
-    sub = modeling.random_forest_job(spark, small_folder, out=out, n_iter=2, parallelism=2)
+    sub = modeling.random_forest_job(spark, small_folder, out=out, n_iter=2)
     ids = spark.read.parquet(f"{small_folder}/test_transaction.parquet").select("TransactionID").distinct().count()
     assert sub.count() == ids == sub.select("TransactionID").distinct().count()
     assert sub.filter((F.col("isFraud") < 0) | (F.col("isFraud") > 1) | F.col("isFraud").isNull()).count() == 0
