@@ -6,16 +6,13 @@ aggregation jobs over the input, whatever its width:
 1. the share of null or NaN cells of every candidate column (one row),
 2. the mean of every kept numeric column (one row),
 3. value counts of every kept text column, as one grouped count over
-   (column, value) pairs; the most frequent value and the level list of each
-   column are then picked with grouped aggregates, so no task holds a
-   column's value map.
-
-Only these per-column statistics reach the driver: the level lists are
-bounded by ``maxLevels`` and fitting fails clearly above it.  The fitted
-:class:`FeaturePreparerModel` is a Transformer with all state in params, so it
-saves and loads with the standard ML writers and composes in a ``Pipeline``.
-Its transform is one projection: coalesce to the fill value, compare with each
-level, and assemble a dense vector with ``array_to_vector``.
+   (column, value) pairs.
+
+The levels stay a table, however many there are: each has a place in the
+feature vector, which comes from a distributed order of all levels.  Only a few numbers
+per column reach the driver.  The fitted :class:`FeaturePreparerModel` is a
+Transformer that saves and loads with its table of levels.  Its transform fills
+gaps, looks up each text's place in that table and gives a vector, sparse if that is smaller.
 """
 
 from __future__ import annotations
@@ -25,14 +22,22 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from tabrisk.functions.columns import is_missing, is_numeric_type
 from tabrisk.operators.aggregate import collect_aggregates
+from tabrisk.operators.ordering import with_position
+from tabrisk.session import scratch_path
+
+#: Most levels of a column whose table is broadcast; a larger one is shuffled.
+BROADCAST_LEVELS = 200_000
+#: A column with up to so many levels needs no table: its levels stand in the expressions.
+LITERAL_LEVELS = 100
 
 
 class _PrepParams(Params):
@@ -41,13 +46,10 @@ class _PrepParams(Params):
     maxMissing = Param(
         Params._dummy(), "maxMissing", "drop columns whose missing share exceeds this", TypeConverters.toFloat
     )
-    maxLevels = Param(
-        Params._dummy(), "maxLevels", "most levels accepted for one text column", TypeConverters.toInt
-    )
 
     def __init__(self):
         super().__init__()
-        self._setDefault(outputCol="features", maxMissing=0.25, maxLevels=100000)
+        self._setDefault(outputCol="features", maxMissing=0.25)
 
 
 def missing_shares(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -90,7 +92,7 @@ class FeaturePreparer(Estimator, _PrepParams, DefaultParamsReadable, DefaultPara
     """Learns kept columns, fill values and one-hot levels from a DataFrame."""
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCol="features", maxMissing=0.25, maxLevels=100000):
+    def __init__(self, *, inputCols=None, outputCol="features", maxMissing=0.25):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -105,31 +107,8 @@ class FeaturePreparer(Estimator, _PrepParams, DefaultParamsReadable, DefaultPara
         numeric = [c for c in kept if is_numeric_type(types[c])]
         text = [c for c in kept if not is_numeric_type(types[c])]
         fills_num = [means[c] if means[c] is not None else 0.0 for c in numeric]
-        levels: dict[str, list[str]] = {c: [] for c in text}
-        fills_text = {}
-        if text:
-            # Pass 2: value counts of the kept text columns.  The level count per
-            # column is checked first, so only bounded level lists are collected.
-            counts = value_counts(df, text).cache()
-            try:
-                sizes = {
-                    r["column"]: r["k"]
-                    for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()
-                }
-                too_many = {c: k for c, k in sizes.items() if k > self.getOrDefault(self.maxLevels)}
-                if too_many:
-                    raise ValueError(f"too many levels for one-hot encoding: {too_many}; raise maxLevels or drop them")
-                best: dict[str, tuple[int, str]] = {}
-                for r in counts.collect():
-                    levels[r["column"]].append(r["value"])
-                    current = best.get(r["column"])
-                    # Most frequent value; equal counts take the smallest value.
-                    if current is None or (-r["c"], r["value"]) < (-current[0], current[1]):
-                        best[r["column"]] = (r["c"], r["value"])
-                fills_text = {c: v for c, (_n, v) in best.items()}
-            finally:
-                counts.unpersist()
-        model = FeaturePreparerModel(
+        levels, sizes, fills_text = _levels(df, text, len(numeric))
+        return FeaturePreparerModel(
             inputCols=cols,
             outputCol=self.getOrDefault(self.outputCol),
             keptCols=kept,
@@ -137,10 +116,32 @@ class FeaturePreparer(Estimator, _PrepParams, DefaultParamsReadable, DefaultPara
             numericFills=fills_num,
             textCols=text,
             textFills=[fills_text.get(c) for c in text],
-            textLevels=[sorted(levels[c]) for c in text],
+            levelCounts=[sizes.get(c, 0) for c in text],
+            levelsPath=levels,
             missingShares=[shares[c] for c in cols],
         )
-        return model._resetUid(self.uid) if hasattr(model, "_resetUid") else model
+
+
+def _levels(df: DataFrame, text: Sequence[str], first: int) -> tuple[str, dict[str, int], dict[str, str]]:
+    """Write the levels of the text columns with their places from ``first`` on; their number and the commonest one per column.
+
+    A column's levels are in code point order, and the first of them has no place.
+    """
+    number = F.array_position(F.array(*map(F.lit, text)).cast("array<string>"), F.col("column"))
+    counts = value_counts(df, text) if text else df.sparkSession.createDataFrame([], "column string, value string, c long")
+    placed = with_position(counts.withColumn("_column", number), ["_column", "value"], "_place")
+    # The most frequent value; equal counts take the smallest.
+    best = F.min(F.struct(-F.col("c"), F.col("value").alias("value")))["value"]
+    columns = placed.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.min("_place").alias("start"), best.alias("fill")).collect()
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "levels")
+    # The levels of all columns are numbered in one go; each column up to a level's own has one without a place.
+    shifts = [(r["column"], r["start"] - 1, first - 2 - i) for i, r in enumerate(sorted(columns, key=lambda r: r["start"]))]
+    ranked = placed.join(F.broadcast(spark.createDataFrame(shifts, "column string, _before long, _shift long")), "column")
+    rank = F.col("_place") - F.col("_before")
+    ranked.select(
+        "column", F.col("value").alias("level"), rank.cast("int").alias("level_rank"), F.when(rank > 1, F.col("_place") + F.col("_shift")).cast("int").alias("place")
+    ).write.parquet(path)
+    return path, {r["column"]: r["k"] for r in columns}, {r["column"]: r["fill"] for r in columns}
 
 
 def column_summaries(
@@ -165,6 +166,17 @@ def column_summaries(
     return shares, means
 
 
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.levels(self.sparkSession).write.parquet(path + "/levels")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> FeaturePreparerModel:
+        return super().load(path)._set(levelsPath=path + "/levels")
+
+
 class FeaturePreparerModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
     """Applies learned fill values and levels; unseen levels encode as all zeros."""
 
@@ -173,7 +185,8 @@ class FeaturePreparerModel(Model, _PrepParams, DefaultParamsReadable, DefaultPar
     numericFills = Param(Params._dummy(), "numericFills", "mean fill per numeric column", TypeConverters.toListFloat)
     textCols = Param(Params._dummy(), "textCols", "kept text columns", TypeConverters.toListString)
     textFills = Param(Params._dummy(), "textFills", "mode fill per text column", TypeConverters.identity)
-    textLevels = Param(Params._dummy(), "textLevels", "sorted levels per text column", TypeConverters.identity)
+    levelCounts = Param(Params._dummy(), "levelCounts", "number of levels per text column", TypeConverters.toListInt)
+    levelsPath = Param(Params._dummy(), "levelsPath", "table of levels and their places", TypeConverters.toString)
     missingShares = Param(Params._dummy(), "missingShares", "missing share per input column", TypeConverters.identity)
 
     @keyword_only
@@ -183,27 +196,42 @@ class FeaturePreparerModel(Model, _PrepParams, DefaultParamsReadable, DefaultPar
         inputCols=None,
         outputCol="features",
         maxMissing=0.25,
-        maxLevels=100000,
         keptCols=None,
         numericCols=None,
         numericFills=None,
         textCols=None,
         textFills=None,
-        textLevels=None,
+        levelCounts=None,
+        levelsPath=None,
         missingShares=None,
     ):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def layout(self) -> list[tuple[str, str, str | None]]:
-        """(feature name, source column, level or None) in vector order."""
-        out = [(c, c, None) for c in self.getOrDefault(self.numericCols)]
-        for c, lv in zip(self.getOrDefault(self.textCols), self.getOrDefault(self.textLevels)):
-            out += [(f"{c}_{level}", c, level) for level in lv[1:]]
-        return out
+    def write(self) -> _Writer:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> _Reader:
+        return _Reader(cls)
+
+    @property
+    def num_features(self) -> int:
+        return len(self.getOrDefault(self.numericCols)) + sum(max(0, k - 1) for k in self.getOrDefault(self.levelCounts))
 
-    def feature_columns(self, df: DataFrame) -> list:
-        """The imputed, encoded feature expressions, as doubles, in vector order."""
+    def levels(self, spark: SparkSession) -> DataFrame:
+        """``column``, ``level``, ``level_rank`` from 1 in code point order, and ``place`` in the feature vector, null for the first."""
+        return spark.read.schema("column string, level string, level_rank int, place int").parquet(self.getOrDefault(self.levelsPath))
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """Each feature's ``position`` in the vector, its name (``feature``), ``source_column`` and ``level`` (null for numbers)."""
+        numbers = [(i, c, c, None) for i, c in enumerate(self.getOrDefault(self.numericCols))]
+        named = F.concat("column", F.lit("_"), "level")
+        indicators = self.levels(spark).filter("place IS NOT NULL").select("place", named, "column", "level")
+        return spark.createDataFrame(numbers, "position int, feature string, source_column string, level string").union(indicators)
+
+    def _numbers(self, df: DataFrame) -> list[Column]:
+        """The numeric features without gaps."""
         types = {f.name: f.dataType for f in df.schema.fields}
         exprs = []
         for c, fill in zip(self.getOrDefault(self.numericCols), self.getOrDefault(self.numericFills)):
@@ -211,14 +239,41 @@ class FeaturePreparerModel(Model, _PrepParams, DefaultParamsReadable, DefaultPar
             if isinstance(types.get(c), (FloatType, DoubleType)):
                 x = F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(x)
             exprs.append(F.coalesce(x, F.lit(float(fill))))
-        for c, fill, lv in zip(
-            self.getOrDefault(self.textCols), self.getOrDefault(self.textFills), self.getOrDefault(self.textLevels)
-        ):
-            filled = F.coalesce(F.col(c).cast("string"), F.lit(fill))
-            exprs += [F.when(filled == F.lit(level), 1.0).otherwise(0.0) for level in lv[1:]]
         return exprs
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        exprs = self.feature_columns(df)
-        vec = array_to_vector(F.array(*exprs)) if exprs else array_to_vector(F.array().cast("array<double>"))
-        return df.withColumn(self.getOrDefault(self.outputCol), vec)
+        output, numbers, levels = self.getOrDefault(self.outputCol), self._numbers(df), self.levels(df.sparkSession)
+        kept = [F.col(f"`{c}`") for c in df.columns if c != output]
+        texts = list(zip(*map(self.getOrDefault, (self.textCols, self.textFills, self.levelCounts))))
+        short = [c for c, _, k in texts if 1 < k <= LITERAL_LEVELS]
+        literal = {(r["column"], r["place"]): r["level"] for r in levels.filter(F.col("column").isin(short) & F.col("place").isNotNull()).collect()} if short else {}
+        places, size = [], len(numbers)
+        for i, (c, fill, k) in enumerate(texts):
+            own, size, value = range(size, size + max(0, k - 1)), size + max(0, k - 1), F.coalesce(F.col(c).cast("string"), F.lit(fill))
+            if c in short:
+                places.append([(place, value == literal[c, place]) for place in own])
+            elif own:
+                looked_up = levels.filter((F.col("column") == c) & F.col("place").isNotNull()).select(F.col("level").alias(f"_level{i}"), F.col("place").alias(f"_place{i}"))
+                looked_up = F.broadcast(looked_up) if k <= BROADCAST_LEVELS else looked_up
+                df = df.join(looked_up, value == F.col(f"_level{i}"), "left")
+                places.append(F.col(f"_place{i}"))
+        return df.select(*kept, _vector(numbers, places, size).alias(output))
+
+
+def _vector(numbers: list[Column], places: list[Column | list[tuple[int, Column]]], size: int) -> Column:
+    """A vector that starts with the numbers and has a one at the place of each text, unless that is null.
+
+    A column of few levels comes as all of its places, each with the condition for it.  If all do, and the dense form is smaller, the vector is dense.
+    """
+    if 8 * size <= 12 * (len(numbers) + len(places)) and all(isinstance(p, list) for p in places):
+        return array_to_vector(F.array(*numbers, *[F.when(met, 1.0).otherwise(0.0) for own in places for _, met in own]).cast("array<double>"))
+    places = [F.coalesce(*[F.when(met, place) for place, met in own]) if isinstance(own, list) else own for own in places]
+    found = F.filter(F.array(*places).cast("array<int>"), lambda place: place.isNotNull())
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.concat(F.array(*map(F.lit, range(len(numbers)))).cast("array<int>"), found).alias("indices"),
+        F.concat(F.array(*numbers).cast("array<double>"), F.transform(found, lambda _: F.lit(1.0))).alias("values"),
+    )
+    # Spark has no function for sparse vectors, but reads them from JSON, in which doubles keep their exact value.
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]

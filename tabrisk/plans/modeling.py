@@ -76,7 +76,7 @@ def _grid_frame(spark, grid, extra, schema) -> DataFrame:
 
 def forest_search_grid(spark: SparkSession, folder: str) -> DataFrame:
     """All 2,112 forest candidates with the features per split each implies."""
-    f = len(fit_preparation(tables(spark, folder)).layout())
+    f = fit_preparation(tables(spark, folder)).num_features
     return _grid_frame(
         spark,
         M.FOREST_GRID,
@@ -88,7 +88,7 @@ def forest_search_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_search_grid(spark: SparkSession, folder: str) -> DataFrame:
     """All 480 boosted-tree candidates with the features per tree each implies."""
-    f = len(fit_preparation(tables(spark, folder)).layout())
+    f = fit_preparation(tables(spark, folder)).num_features
     return _grid_frame(
         spark,
         M.BOOSTED_GRID,
@@ -113,9 +113,10 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
         fit = fit_logistic(train, 1.0)
     finally:
         train.unpersist()
-    names = [name for name, _src, _lv in p.layout()]
-    rows = list(zip(names, fit.coefficients)) + [("intercept", fit.intercept)]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    names = p.model.layout(spark).select("position", "feature")
+    found = spark.createDataFrame(list(enumerate(map(float, fit.coefficients))), "position int, coefficient double")
+    intercept = spark.createDataFrame([("intercept", float(fit.intercept))], "feature string, coefficient double")
+    return names.join(found, "position").select("feature", "coefficient").union(intercept)
 
 
 def cross_validate_logistic(spark: SparkSession, p: Prepared, k: int = 5):
@@ -156,7 +157,7 @@ def binned_rows(spark: SparkSession, p: Prepared, k: int | None = None) -> Binne
     """The 'train' rows for growing trees, with ``k`` unshuffled stratified folds if a search needs them."""
     rows = p.split(spark, "train")
     rows = rows if k is None else stratified_folds(rows, k)
-    return bin_features(rows, len(p.layout()), LABEL, "position", None if k is None else "fold")
+    return bin_features(rows, p.num_features, LABEL, "position", None if k is None else "fold")
 
 
 def tree_settings(model: str, params: dict, num_features: int, seed: int = 42) -> TreeSettings:
@@ -165,7 +166,7 @@ def tree_settings(model: str, params: dict, num_features: int, seed: int = 42) -
 
 def _fixed_model(spark: SparkSession, folder: str, model: str, params: dict) -> tuple[Prepared, TreeEnsemble]:
     p = prepared_inputs(spark, folder)
-    return p, fit_ensemble(spark, binned_rows(spark, p), tree_settings(model, params, len(p.layout())))
+    return p, fit_ensemble(spark, binned_rows(spark, p), tree_settings(model, params, p.num_features))
 
 
 def random_forest_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +262,7 @@ def random_search(
     done = store.load(model)
     groups: dict[tuple, list[tuple[M.FitTask, TreeSettings]]] = {}
     for ci, gi in enumerate(drawn):
-        settings = tree_settings(model, grid[gi], len(p.layout()), seed)
+        settings = tree_settings(model, grid[gi], p.num_features, seed)
         shared = settings if settings.measure == LOGISTIC else replace(settings, trees=0, max_depth=0)
         for f in range(k):
             if (gi, f) not in done:
@@ -292,7 +293,7 @@ def _search_job(spark: SparkSession, folder: str, model: str, out: str | None, n
     spark.createDataFrame(
         [(model, best, drawn[best], str(sorted(params.items())))], "model string, candidate int, grid_index int, params string"
     ).write.mode("overwrite").parquet(out + "/best_params")
-    fitted = fit_ensemble(spark, binned_rows(spark, p), tree_settings(model, params, len(p.layout())))
+    fitted = fit_ensemble(spark, binned_rows(spark, p), tree_settings(model, params, p.num_features))
     fitted.save(spark, out + "/model")
     return _finish(spark, p, fitted, out)
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.operators.joins import PERIOD_FLAG
-from tabrisk.operators.ordering import freeze, positioned_with_count, split_cut
+from tabrisk.operators.ordering import freeze, split_cut, with_position
 from tabrisk.operators.prepare import (
+    BROADCAST_LEVELS,
     FeaturePreparer,
     FeaturePreparerModel,
     column_means,
@@ -50,8 +51,9 @@ class Prepared:
         """Rows of one split; the filter prunes the other partitions at the scan."""
         return self.table(spark).filter(F.col("split") == F.lit(name))
 
-    def layout(self) -> list[tuple[str, str, str | None]]:
-        return self.model.layout()
+    @property
+    def num_features(self) -> int:
+        return self.model.num_features
 
 
 def fit_preparation(t: FraudTables | DataFrame, fit_on: str = "all") -> FeaturePreparerModel:
@@ -74,32 +76,18 @@ def prepare(
 ) -> Prepared:
     """Run the whole preparation and write the prepared table (see the module docstring)."""
     out = out or scratch_path(spark, "prepared")
-    # The stacked join is written once; fitting and encoding then read Parquet.
-    s = freeze(stacked(t), "stacked")
-    model = fit_preparation(s, fit_on)
-    encoded = model.transform(s).select(KEY, LABEL, TIME, PERIOD_FLAG, "features")
-    labelled, n = positioned_with_count(encoded.filter(F.col(PERIOD_FLAG)).drop(PERIOD_FLAG), [TIME, KEY])
-    cut = split_cut(n, train_share)
-    train_part = labelled.withColumn(
-        "split", F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("validation"))
-    )
-    test_part = (
-        encoded.filter(~F.col(PERIOD_FLAG))
-        .drop(PERIOD_FLAG)
-        .withColumn("position", F.lit(None).cast("long"))
-        .withColumn("split", F.lit("test"))
-    )
-    rows = train_part.select(*PREPARED_COLUMNS).unionByName(test_part.select(*PREPARED_COLUMNS))
+    # The stacked join is written once, labelled rows first and in time order; fitting and encoding then read Parquet.
+    s = with_position(stacked(t), [F.col(PERIOD_FLAG).desc(), TIME, KEY])
+    model = fit_preparation(s.drop("position"), fit_on)
+    labelled = F.col(PERIOD_FLAG)
+    n = s.filter(labelled).count()
+    part = F.when(~labelled, "test").when(F.col("position") <= split_cut(n, train_share), "train").otherwise("validation")
+    rows = model.transform(s).withColumns({"split": part, "position": F.when(labelled, F.col("position"))}).select(*PREPARED_COLUMNS)
     rows.write.mode("overwrite").partitionBy("split").parquet(out + "/rows")
     model.write().overwrite().save(out + "/preparation")
     return Prepared(out + "/rows", model, n)
 
 
-def layout_frame(spark: SparkSession, model: FeaturePreparerModel) -> DataFrame:
-    rows = [(i, name, src, level) for i, (name, src, level) in enumerate(model.layout())]
-    return spark.createDataFrame(rows, "position int, feature string, source_column string, level string")
-
-
 # ---------------------------------------------------------------- queries
 
 def drop_sparse_columns(spark: SparkSession, folder: str, limit: float = 0.25) -> DataFrame:
@@ -156,12 +144,9 @@ IMPUTE_MODE_VALUES_SQL = f"WITH {STACKED_CTE}\n" + "\nUNION ALL\n".join(
 
 def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Every level of every kept text column, its code-point rank and its indicator name."""
-    model = fit_preparation(tables(spark, folder))
-    rows = []
-    for c, levels in zip(model.getOrDefault(model.textCols), model.getOrDefault(model.textLevels)):
-        for rank, level in enumerate(levels, start=1):
-            rows.append((c, level, rank, None if rank == 1 else f"{c}_{level}"))
-    return spark.createDataFrame(rows, "column string, level string, level_rank int, indicator string")
+    levels = fit_preparation(tables(spark, folder)).levels(spark)
+    named = F.when(F.col("level_rank") > 1, F.concat("column", F.lit("_"), "level"))
+    return levels.select("column", "level", "level_rank", named.alias("indicator"))
 
 
 ONE_HOT_LEVELS_SQL = f"WITH {STACKED_CTE},\nkept AS (\n" + "\nUNION ALL\n".join(
@@ -180,22 +165,22 @@ FROM lv JOIN kept ON lv."column" = kept."column\""""
 
 def feature_vector_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Position, name, source column and level of every model input feature."""
-    return layout_frame(spark, fit_preparation(tables(spark, folder)))
+    return fit_preparation(tables(spark, folder)).layout(spark)
 
 
 def prepare_model_inputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The prepared rows in long form: one row per joined row and feature.
 
     The stored table keeps one vector per row; the long form is derived by
-    ``posexplode`` and a broadcast join with the feature names (one row per
-    feature).
+    ``posexplode`` and a join with the feature names (one row per feature).
     """
-    prepared = prepare(spark, tables(spark, folder), out or output_path(spark, "prepared_model_inputs"))
-    names = layout_frame(spark, prepared.model).select(F.col("position").alias("pos"), "feature")
+    prepared = prepare(spark, tables(spark, folder), out or output_path(spark, "prepared_model_inputs", source=folder))
+    names = prepared.model.layout(spark).select(F.col("position").alias("pos"), "feature")
     long = prepared.table(spark).select(
         KEY, "split", LABEL, F.posexplode(vector_to_array("features")).alias("pos", "value")
     )
-    return long.join(F.broadcast(names), "pos").select(KEY, "split", LABEL, "feature", "value")
+    names = F.broadcast(names) if prepared.num_features <= BROADCAST_LEVELS else names
+    return long.join(names, "pos").select(KEY, "split", LABEL, "feature", "value")
 
 
 _COLS_CTE = "cols AS (\n" + "\nUNION ALL\n".join(

@@ -63,7 +63,7 @@ def test_predict_proba_scores_every_joined_test_row(spark, small_folder):
 def test_logistic_fit_meets_the_optimality_condition(spark, small_folder):
     p = modeling.prepared_inputs(spark, small_folder)
     coef = {r["feature"]: r["coefficient"] for r in modeling.logistic_regression_fit(spark, small_folder).collect()}
-    names = [n for n, _, _ in p.layout()]
+    names = [r["feature"] for r in p.model.layout(spark).orderBy("position").collect()]
     train = modeling.training_rows(spark, p)
     grad = M.logistic_gradient(train, [coef[n] for n in names], coef["intercept"], 1.0)
     assert max(abs(g) for g in grad) < 1e-6

@@ -55,14 +55,14 @@ def test_quantiles_equal_numpys(spark, sizes):
 
 
 def test_a_search_store_serves_other_seeds_and_sizes(spark, small_folder, scratch, monkeypatch):
-    p = modeling.prepared_inputs(spark, small_folder)
-    fits = []
-    monkeypatch.setattr(models, "accuracy_of", lambda model, df, label=None: fits.append(1) or 0.5)
-    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda self, df: None)
-    search = lambda **k: modeling.random_search(spark, p, "forest", f"{scratch}/scores", k=2, parallelism=1, **k)
-    grid, features = models.grid_points(models.FOREST_GRID), len(p.layout())
-    drawn, scores = search(n_iter=12)
-    assert len(scores) == 24 and len(fits) == 2 * len({models.distinct_forest(grid[g], features) for g in drawn})
+    p, fits = modeling.prepared_inputs(spark, small_folder), []
+    monkeypatch.setattr(modeling, "held_out_hits", lambda spark, binned, wanted: fits.extend(wanted) or [(2, [1] * len(sizes)) for _, sizes in wanted])
+    search = lambda **k: modeling.random_search(spark, p, "forest", f"{scratch}/scores", k=2, **k)
+    grid = models.grid_points(models.FOREST_GRID)
+    drawn, scores = search(n_iter=40)
+    # Forests that differ only in size share a fit.
+    distinct = {tuple(v for n, v in grid[g].items() if n not in ("max_depth", "n_estimators")) for g in drawn}
+    assert len(scores) == 80 and len(fits) == 2 * len(distinct) < 80
     done = len(fits)
     assert search(n_iter=5)[0] == drawn[:5] and len(fits) == done
     assert len(search(n_iter=3, seed=7)[1]) == 6 and len(fits) > done

@@ -9,6 +9,7 @@ from tabrisk.functions.columns import hour_of_day, log_amount, predicted_class
 from tabrisk.operators import metrics, profile
 from tabrisk.operators.joins import left_join_identity, stack_train_test
 from tabrisk.operators.ordering import chronological_split, stratified_folds, with_position
+from tabrisk.operators import prepare
 from tabrisk.operators.prepare import FeaturePreparer
 from tabrisk.plans.evaluation import pick_best
 from tabrisk.sources.csv import read_csv
@@ -62,7 +63,7 @@ def test_mode_fill_ties_take_the_smallest(spark):
 def test_one_hot_drops_the_smallest_level_and_constant_columns(spark):
     df = spark.createDataFrame([("b", "k"), ("a", "k"), ("c", "k")], "x string, y string")
     model = FeaturePreparer(inputCols=["x", "y"]).fit(df)
-    assert [name for name, _, _ in model.layout()] == ["x_b", "x_c"]
+    assert [r["feature"] for r in model.layout(spark).orderBy("position").collect()] == ["x_b", "x_c"]
     values = {tuple(r[0].toArray().tolist()) for r in model.transform(df).select("features").collect()}
     assert values == {(1.0, 0.0), (0.0, 0.0), (0.0, 1.0)}
 
@@ -70,7 +71,7 @@ def test_one_hot_drops_the_smallest_level_and_constant_columns(spark):
 def test_one_hot_levels_differing_in_case_or_with_dots(spark):
     df = spark.createDataFrame([(v,) for v in ["A", "T", "t", "p.q"]], "x string")
     model = FeaturePreparer(inputCols=["x"]).fit(df)
-    names = [name for name, _, _ in model.layout()]
+    names = [r["feature"] for r in model.layout(spark).orderBy("position").collect()]
     assert names == ["x_T", "x_p.q", "x_t"]
     vectors = [r[0].toArray().tolist() for r in model.transform(df).orderBy("x").select("features").collect()]
     assert vectors == [[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
@@ -83,6 +84,27 @@ def test_unseen_level_encodes_as_zeros(spark):
     assert model.transform(other).first()["features"].toArray().tolist() == [0.0]
 
 
+def test_a_column_of_any_number_of_levels_is_encoded(spark, scratch, monkeypatch):
+    """More levels than are broadcast, half of the rows with one of them, and gaps."""
+    n = 120_000
+    level = F.when(F.col("id") % 2 == 0, "b").when(F.col("id") > n, None).otherwise(F.format_string("l%06d", F.col("id")))
+    df = spark.range(2 * n + 2).select("id", (F.col("id") / 7).alias("x"), level.alias("t"), F.lit("k").alias("only"), F.when(F.col("id") % 3 > 0, "u").otherwise("v").alias("w"))
+    model = FeaturePreparer(inputCols=["x", "t", "only", "w"], maxMissing=0.5).fit(df)
+    assert model.num_features == 1 + n // 2 + 1
+    model.save(f"{scratch}/preparation")
+    monkeypatch.setattr(prepare, "BROADCAST_LEVELS", 1000)
+    encoded = prepare.FeaturePreparerModel.load(f"{scratch}/preparation").transform(df)
+    vectors = {r["id"]: r["features"] for r in encoded.filter(F.col("id").isin(2, 3, 9, n - 1, n + 1)).collect()}
+    assert {i: (v.size, dict(zip(v.indices.tolist(), v.values.tolist()))) for i, v in vectors.items()} == {
+        2: (n // 2 + 2, {0: 2 / 7}),
+        3: (n // 2 + 2, {0: 3 / 7, 2: 1.0, n // 2 + 1: 1.0}),
+        9: (n // 2 + 2, {0: 9 / 7, 5: 1.0, n // 2 + 1: 1.0}),
+        n - 1: (n // 2 + 2, {0: (n - 1) / 7, n // 2: 1.0}),
+        n + 1: (n // 2 + 2, {0: (n + 1) / 7}),
+    }
+    assert encoded.count() == 2 * n + 2
+
+
 def test_stratified_folds_small_case(spark):
     labels = [0, 0, 0, 0, 1, 1, 1, 1]
     df = spark.createDataFrame([(i + 1, y) for i, y in enumerate(labels)], "position long, isFraud int")
