@@ -7,7 +7,8 @@ where pieces start.  Its transitions are functions from state to state, and sinc
 functions is associative, a batch is cut into rows that are scanned side by side: once to compose each row's
 function, which gives every row its first state, and once to read off the starts.
 
-Each distinct piece is merged once per worker and then looked up.
+Each distinct piece is merged once per worker and then looked up.  The new pieces of a batch are merged
+together: every round joins the best pair of each.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from tabrisk.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1 << 18
+#: Longest piece, in bytes, that is merged together with others; rounds cost as much as its length.
+SHORT = 48
+#: So many new pieces are merged one by one, as rounds over a few don't pay.
+FEW = 32
 
 # Classes of characters.  GAP is white space before more of it or the end; PREFIX is a space and
 # LAST another white-space character before anything else.  ONE and TWO are apostrophes before a
@@ -147,6 +152,54 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Pairs:
+    """What every pair of tokens joins to."""
+
+    NONE = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.width = max(ranks.values()) + 1
+        joined = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None:
+                    joined[left * self.width + right] = rank
+        self.keys = np.sort(np.fromiter(joined, np.int64, len(joined)))
+        self.ranks = np.fromiter(map(joined.get, self.keys.tolist()), np.int64, len(joined))
+        self.single = np.array([ranks[bytes([i])] for i in range(256)])
+        self.first = self.find(np.repeat(self.single, 256), np.tile(self.single, 256))  # of every two bytes
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.width + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], self.NONE)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and their numbers: in each round the leftmost pair of the lowest rank joins in every piece."""
+        letters = np.frombuffer(b"".join(pieces), np.uint8)
+        sizes, piece = np.array([len(p) for p in pieces]), np.arange(len(pieces))
+        ids, best = self.single[letters], np.append(self.first[letters[:-1] * np.int64(256) + letters[1:]], 0)
+        best[np.cumsum(sizes) - 1] = self.NONE
+        done = []
+        while len(piece):
+            first = np.cumsum(sizes) - sizes
+            lowest = np.minimum.reduceat((best << 32) + np.arange(len(best)), first)
+            rank, at = lowest >> 32, lowest & 0xFFFFFFFF
+            joins = rank < self.NONE
+            stays = np.repeat(joins, sizes)
+            done.append((np.repeat(piece[~joins], sizes[~joins]), ids[~stays]))
+            at, inside = at[joins], (at - first)[joins]
+            ids[at], stays[at + 1] = rank[joins], False
+            ids, best, piece, sizes = ids[stays], best[stays], piece[joins], sizes[joins] - 1
+            # The joined token has new neighbours on both sides.
+            at = np.cumsum(sizes) - sizes + inside
+            best[at] = self.NONE
+            left = np.append(at[inside > 0] - 1, at[inside < sizes - 1])
+            best[left] = self.find(ids[left], ids[left + 1])
+        piece, ids = map(np.concatenate, zip(*done))
+        return ids[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
+
+
 class Pieces(dict):
     """Maps each piece seen so far to its row among the remembered encodings."""
 
@@ -157,14 +210,27 @@ class Pieces(dict):
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.lengths = np.array([len(t) for t in self.tokens])
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.pairs = Pairs(self.ranks)
+        self.ids, self.ends, self.new = array("I"), array("q", [0]), []
 
     def __missing__(self, piece: str) -> int:
-        self.ids.extend(merged(piece.encode("utf-8", "surrogatepass"), self.ranks))
-        self.ends.append(len(self.ids))
+        self.new.append(piece)
         self[piece] = row = len(self)
         return row
 
+    def _merge_new(self) -> None:
+        """Encode the pieces that were met for the first time, in the order of their rows."""
+        pieces = [p.encode("utf-8", "surrogatepass") for p in self.new]
+        self.new.clear()
+        together = [i for i, p in enumerate(pieces) if len(p) <= SHORT and p not in self.ranks] if len(pieces) > FEW else []
+        ids, sizes = self.pairs.merge([pieces[i] for i in together]) if together else ([], [])
+        alone = np.delete(np.arange(len(pieces)), together).tolist()
+        others = [merged(pieces[i], self.ranks) for i in alone]
+        owner = np.repeat(np.array(together + alone), [*sizes, *map(len, others)])
+        ids = np.append(ids, [i for o in others for i in o])[np.argsort(owner, kind="stable")]
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(np.bincount(owner, minlength=len(pieces)))).astype(np.int64).tobytes())
+
     def rows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each piece's row and span, and each text's first piece."""
         if len(self) > REMEMBERED:
@@ -172,7 +238,10 @@ class Pieces(dict):
             self.ids, self.ends = array("I"), array("q", [0])
         joined, spans, first = piece_starts(texts)
         found = (joined[a:b] for a, b in zip(spans[:, 0].tolist(), spans[:, 1].tolist()))
-        return np.fromiter(map(self.__getitem__, found), np.int64, len(spans)), spans, first
+        rows = np.fromiter(map(self.__getitem__, found), np.int64, len(spans))
+        if self.new:
+            self._merge_new()
+        return rows, spans, first
 
     def counts(self, rows: np.ndarray) -> np.ndarray:
         return np.diff(np.array(self.ends))[rows]

@@ -39,6 +39,16 @@ def test_ids_equal_those_of_the_split_pattern(known, plain_encoder):
         assert ids[first[i] : first[i + 1]].tolist() == plain_encoder.encode_ordinary(text), ascii(text)
 
 
+def test_pieces_merged_together_equal_those_merged_alone(known):
+    draw = random.Random(8)
+    pieces = [bytes(draw.choices(b"aabeinrst \xc3\xa9\xff", k=draw.randrange(1, 40))) for _ in range(3000)]
+    ids, sizes = known.pairs.merge(pieces)
+    ends = sizes.cumsum()
+    for piece, size, end in zip(pieces, sizes, ends):
+        if piece not in known.ranks:
+            assert ids[end - size : end].tolist() == byte_pairs.merged(piece, known.ranks)
+
+
 def test_decoding_gives_the_bytes_back(spark):
     texts = [None, "", *tricky_texts(200), "long " * 50_000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
