@@ -203,7 +203,8 @@ def whitened_components(vectors: DataFrame, column: str = "vector") -> DataFrame
         sums = F.array(*[F.lit(int(s)) for s in fitted.moments.sums]).cast("array<long>")
         away = F.zip_with("vector", sums, lambda x, s: (x * n - s) * (x * n - s))
         parts.append(
-            whitened.select("vec_id", F.aggregate(away, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            whitened.select("vec_id", "whitened", F.aggregate(away, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .withColumns(
                 {
                     "component": (F.col("place") + 1).cast("int"),
