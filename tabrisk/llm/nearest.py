@@ -25,15 +25,20 @@ K = 10
 SCALE = 1024
 #: Vectors in a shard and in a leaf, and queries that are searched for at a time.
 SHARD, LEAF, BLOCK = 1 << 16, 64, 4096
-#: Larger whole numbers than this could give scores that don't fit a long.
-LARGEST = 1 << 28
+#: Whole numbers up to this fit a long.
+LARGEST = 1 << 62
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector``, whole numbers; rows with null, non-finite or overlong components are left out."""
-    scaled = F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double")))
-    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < LARGEST / SCALE, F.lit(False)))
-    return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fits).select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vector"))
+    """``vec_id`` and ``vector``, whole numbers; rows with null or non-finite components are left out.
+
+    Components too large for a long are an error.
+    """
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    scaled = lambda x: F.when(F.abs(SCALE * x.cast("double")) < LARGEST, F.floor(SCALE * x.cast("double"))).otherwise(F.raise_error(F.lit("a component is too large")))
+    # The condition comes first in whatever order Spark filters.
+    whole = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(finite, F.transform("embedding", scaled)).alias("vector"))
+    return whole.filter("vec_id IS NOT NULL AND vector IS NOT NULL")
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,7 +77,8 @@ class BallTree:
                 self.children += [None, None]
             open_nodes += 1
         self.ids, self.vectors, self.centres, self.radii = ids[order], vectors[order], np.array(centres), np.array(radii)
-        self.exact = np.float64 if vectors.size == 0 or float(np.abs(vectors).max()) < 2**16 else np.int64
+        self.largest = float(np.abs(vectors).max(initial=0))
+        self.exact = np.float64 if self.largest < 2**16 else np.int64
         self.points = self.vectors.astype(self.exact)
 
     def search(self, query_id: int, query: np.ndarray, best: list, floor: float, k: int) -> None:
@@ -80,7 +86,9 @@ class BallTree:
         length = np.sqrt(float((query.astype(np.float64) ** 2).sum()))
         bounds = self.centres @ query + length * self.radii
         bounds += 1 + 1e-9 * np.abs(bounds)  # for rounding
-        query = query.astype(self.exact)
+        # Products that could exceed a long are worked out in Python's whole numbers; a match that really does is an error.
+        wide = self.largest * float(np.abs(query.astype(np.float64)).sum()) >= 2**62
+        points, query = (self.vectors, query.astype(object)) if wide else (self.points, query.astype(self.exact if np.abs(query).max(initial=0) < 2**16 else np.int64))
         heap = [(-bounds[0], 0)]
         while heap:
             bound, node = heappop(heap)
@@ -93,10 +101,11 @@ class BallTree:
                         heappush(heap, (-bounds[child], child))
                 continue
             start, end = self.spans[node]
-            scores, ids = self.points[start:end] @ query, self.ids[start:end]
+            inside = points[start:end]
+            scores, ids = (inside.astype(query.dtype) if query.dtype != inside.dtype else inside) @ query, self.ids[start:end]
             near = np.flatnonzero((scores >= kth) & (ids != query_id))
             if len(near) > k:
-                near = near[np.lexsort((ids[near], -scores[near]))[:k]]
+                near = np.array(sorted(near, key=lambda i: (-scores[i], ids[i]))[:k]) if wide else near[np.lexsort((ids[near], -scores[near]))[:k]]
             for entry in zip(scores[near].astype(np.int64).tolist(), (-ids[near]).tolist()):
                 if entry in best:  # a repeated row, seen in an earlier tree
                     continue

@@ -1,10 +1,12 @@
 """Operators on whole tables: brute-force comparisons, and odd rows for all of them."""
 
+import math
 import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -119,6 +121,19 @@ def test_vectors_with_odd_components_take_no_part(spark):
     assert {r["vec_id"]: r["vector"] for r in found} == {0: [512, -1], 5: []}
 
 
+def test_large_components_take_part(spark):
+    """Scores near the largest long are exact, and one beyond it is an error."""
+    floats = {i: [300_000.0 + i / 1024, -1.0] for i in range(12)} | {12: [2.0**24, 0.5]}
+    table = nearest.whole_vectors(spark.createDataFrame(list(floats.items()), "vec_id long, embedding array<double>"))
+    vectors = {i: [math.floor(1024 * x) for x in v] for i, v in floats.items()}
+    assert {r["vec_id"]: r["vector"] for r in table.collect()} == vectors
+    found = nearest.top_inner_products(table, table.filter("vec_id = 3"), 12)
+    assert sorted(map(tuple, found.collect())) == best_matches(vectors, [3], 12)
+    beyond = table.withColumn("vector", F.transform("vector", lambda x: x * 32))
+    with pytest.raises(PythonException, match="too large"):
+        nearest.top_inner_products(beyond, beyond.filter("vec_id = 3"), 12)
+
+
 PAGES = [
     (1, "http://A.example.com/en/1?x#y", "block"),
     (2, "https://www.example.com/en/1", "allow"),
