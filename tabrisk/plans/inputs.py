@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import is_numeric_type
+from tabrisk.functions.columns import is_missing, is_numeric_type
 from tabrisk.operators import profile
-from tabrisk.operators.joins import unstack_train_test as unstack
+from tabrisk.operators.joins import PERIOD_FLAG, unstack_train_test as unstack
+from tabrisk.operators.ordering import freeze, running_totals
 from tabrisk.plans.common import JOIN_VIEW_COLUMNS, candidate_columns, joined_test, joined_train, stacked, tables
 from tabrisk.sources.tables import KEY, LABEL
 
@@ -235,6 +236,33 @@ def train_test_category_drift(spark: SparkSession, folder: str) -> DataFrame:
                          share("test_n", test_rows).alias("test_share"))
 
 
+def numeric_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each numeric column's distribution moved between the periods: the greatest gap of its two distribution functions.
+
+    Also the share of missing values per period.  The distance is null where a period has no value.  Rows are
+    counted per column and value; one running sum over these counts, in order of column and value, gives all distribution functions.
+    """
+    both = stacked(tables(spark, folder))
+    types = {f.name: f.dataType for f in both.schema}
+    columns = [c for c in candidate_columns(both) if is_numeric_type(types[c])]
+    values = [F.struct(F.lit(c).alias("column"), F.when(~is_missing(c, types[c]), F.col(c).cast("double")).alias("value")) for c in columns]
+    cells = both.select(F.col(PERIOD_FLAG).alias("train"), F.explode(F.array(*values)).alias("cell")).select("train", "cell.*")
+    per_period = [F.count(F.when(F.col("train") == own, 1)).alias(name) for own, name in ((True, "train"), (False, "test"))]
+    counts = freeze(cells.groupBy("column", "value").agg(*per_period), "value-counts")
+
+    present = F.col("value").isNotNull()
+    sums = [F.sum(F.when(keep, F.col(c))).alias(f"{c}_{what}") for c in ("train", "test") for what, keep in (("rows", F.lit(True)), ("present", present))]
+    periods = counts.groupBy("column").agg(*sums)
+    totals = running_totals(counts.filter(present), ["column", "value"], ["train", "test"])
+    # The columns before this one are part of the running sums.
+    starts = totals.groupBy("column").agg(*[F.min(F.col(f"cum_{c}") - F.col(c)).alias(f"{c}_start") for c in ("train", "test")])
+    about = F.broadcast(periods.join(starts, "column", "left"))  # a row for each column
+    share = lambda c: F.try_divide(F.col(f"cum_{c}") - F.col(f"{c}_start"), F.col(f"{c}_present"))
+    gaps = totals.join(about, "column").groupBy("column").agg(F.max(F.abs(share("train") - share("test"))).alias("distance"))
+    missing = [(1 - F.try_divide(F.coalesce(f"{c}_present", F.lit(0)), f"{c}_rows")).alias(f"{c}_null_fraction") for c in ("train", "test")]
+    return periods.select("column", *missing).join(F.broadcast(gaps), "column", "left")
+
+
 # ---------------------------------------------------------------- SQL statements of the column queries
 # Columns of the delivered tables, in table order, used to spell out the SQL.
 TRANSACTION_COLUMNS = (
@@ -308,3 +336,15 @@ SELECT "column", level,
        count(*) FILTER (WHERE NOT tr) / (SELECT count(*) FROM test_transaction) AS test_share
 FROM l GROUP BY "column", level"""
 )
+
+NUMERIC_FEATURE_DRIFT_SQL = f"WITH {STACKED_CTE}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", avg({_missing_sql(c)}) FILTER (isFraud IS NOT NULL) AS train_null_fraction,
+       avg({_missing_sql(c)}) FILTER (isFraud IS NULL) AS test_null_fraction,
+       (SELECT max(abs(train_below / nullif(max_train, 0) - test_below / nullif(max_test, 0))) FROM (
+          SELECT train_below, test_below, max(train_below) OVER () AS max_train, max(test_below) OVER () AS max_test FROM (
+            SELECT sum(count(isFraud)) OVER (ORDER BY "{c}") AS train_below, sum(count(*) - count(isFraud)) OVER (ORDER BY "{c}") AS test_below
+            FROM stacked WHERE "{c}" IS NOT NULL AND NOT isnan("{c}") GROUP BY "{c}"))) AS distance
+FROM stacked"""
+    for c in CANDIDATES
+    if c not in TEXT_COLUMNS
+)
