@@ -14,7 +14,7 @@ from tabrisk.functions.columns import is_missing, is_numeric_type
 from tabrisk.operators import profile
 from tabrisk.operators.joins import PERIOD_FLAG, unstack_train_test as unstack
 from tabrisk.operators.ordering import freeze, running_totals
-from tabrisk.plans.common import JOIN_VIEW_COLUMNS, candidate_columns, joined_test, joined_train, stacked, tables
+from tabrisk.plans.common import JOIN_VIEW_COLUMNS, candidate_columns, joined_test, joined_train, stacked, stacked_sides, tables
 from tabrisk.sources.tables import KEY, LABEL
 
 IDENTITY_SELECT = "i.* EXCLUDE (TransactionID)"
@@ -168,8 +168,8 @@ def column_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """Share of null or NaN cells in each candidate column over stacked train and test rows."""
-    s = _stacked_all(spark, folder)
-    return profile.missing_fractions(s, candidate_columns(s))
+    transactions, identity = (profile.missing_fractions(part, candidate_columns(part)) for part in stacked_sides(tables(spark, folder)))
+    return transactions.unionByName(identity)
 
 
 def missing_rate_by_label(spark: SparkSession, folder: str) -> DataFrame:
