@@ -8,12 +8,14 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabrisk.operators import models
+from tabrisk.operators import joins, logistic, models, ordering
 from tabrisk.operators.logistic import fit_logistic
 from tabrisk.operators.ordering import exact_quantiles
-from tabrisk.plans import modeling
+from tabrisk.plans import common, modeling, preparation
+from tabrisk.session import scratch_path
 from tabrisk.sources import sinks
 from tabrisk.sources.csv import read_csv
+from tabrisk.sources.tables import FraudTables
 from tabrisk.streaming import jobs
 
 
@@ -43,6 +45,26 @@ def test_an_unfinished_logistic_fit_is_an_error(spark):
         fit_logistic(df, 1.0, max_steps=1)
 
 
+def test_logistic_models_keep_their_hessians_and_still_solve(spark, monkeypatch):
+    draw = random.Random(2)
+    rows = [(Vectors.dense([draw.gauss(1e7, 1e6), draw.gauss(0, 1), float(i % 7 == 0)]), float(draw.random() < 0.2), i % 3) for i in range(900)]
+    df = spark.createDataFrame(rows, ["features", "_label", "fold"])
+    evaluated, curved, one_pass = [], [], logistic._pass
+
+    def counted(rows, thetas, holdouts, new, *scales):
+        evaluated.append(len(thetas))
+        curved.append(len(new))
+        return one_pass(rows, thetas, holdouts, new, *scales)
+
+    monkeypatch.setattr(logistic, "_pass", counted)
+    specs = [(C, fold) for C in (0.01, 1.0, 100.0) for fold in (0, 1, 2, None)]
+    fits = logistic.fit_logistic_many(df, specs, fold="fold")
+    assert sum(curved) < sum(evaluated) / 2
+    for (C, fold), fit in zip(specs, fits):
+        own = models.logistic_gradient(df if fold is None else df.filter(F.col("fold") != fold), fit.coefficients, fit.intercept, C)
+        assert max(map(abs, own)) < 1e-6
+
+
 @pytest.mark.parametrize("sizes", [(1, 2), (5, 40), (301, 16)])
 def test_quantiles_equal_numpys(spark, sizes):
     draw = np.random.default_rng(sizes[0])
@@ -110,3 +132,19 @@ def test_merged_scores_are_read_at_the_tables_own_path(spark, scratch, monkeypat
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == merged
     sinks.upsert(spark, path, later)
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 0.7), *merged[1:]]
+
+
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_column_statistics_need_no_joined_table(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast)
+    monkeypatch.setattr(ordering, "scratch_path", lambda spark, name: pytest.fail("the joined rows are written") if name == "stacked" else scratch_path(spark, name))
+    train = spark.createDataFrame([(1, 0, 5, 1.0, "a"), (1, 0, 5, 1.0, "a"), (2, 1, 6, None, "b"), (None, 0, 7, 4.0, None)], "TransactionID long, isFraud int, TransactionDT long, x double, s string")
+    identity = spark.createDataFrame([(1, 1.0, "p"), (1, None, "q"), (1, 3.0, "q"), (2, 8.0, "p"), (None, 9.0, "r"), (None, 9.0, "r"), (7, 9.0, "r")], "TransactionID long, x double, t string")
+    t = FraudTables(train, train.drop("isFraud"), identity, identity)
+    whole = common.stacked(t)
+    for part in common.stacked_sides(t):
+        assert sorted(map(str, part.collect())) == sorted(map(str, whole.select(part.columns).collect()))
+    apart, joined = preparation.fit_preparation(t), preparation.fit_preparation(whole)
+    for name in ("keptCols", "numericCols", "numericFills", "textCols", "textFills", "levelCounts", "missingShares"):
+        assert apart.getOrDefault(name) == joined.getOrDefault(name)
+    assert apart.layout(spark).orderBy("position").collect() == joined.layout(spark).orderBy("position").collect()
