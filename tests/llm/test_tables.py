@@ -216,4 +216,17 @@ def test_a_hot_source_is_brought_to_its_target(spark):
     assert counts["big"] == 90 and 80 <= counts["small"] <= 100
     unknown = docs.withColumn("source", F.expr("if(doc_id % 10 = 3, null, source)"))
     domains = {r["doc_id"]: [p for _, p in r["domains"]] for r in mixing.mixing_rates(unknown, docs, "source").collect()}
-    assert domains[0] == [1, 0] and domains[99] == [0, 1] and 0 < domains[3][0] < 1
+    judged = subwords.fit(docs, "source").probabilities([text for _, text, _ in rows])
+    for (i, _, source), (big, small) in zip(rows, judged):
+        # With two sources, a record that is right nine times in ten multiplies the odds by nine.
+        big, small = (big, small) if i % 10 == 3 else (9 * big, small) if source == "big" else (big, 9 * small)
+        assert domains[i] == pytest.approx([big / (big + small), small / (big + small)])
+
+
+def test_texts_count_for_the_domain_that_they_read_like(spark):
+    """Made-up texts, the last of which has the wrong domain recorded; nobody has learned the domain 'c'."""
+    rows = [(i, "red green blue colour paint" if i % 2 else "seven eight nine count sum", "ab"[i % 2]) for i in range(200)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    docs = spark.createDataFrame([*rows, (200, rows[0][1], "b"), (201, rows[0][1], "c")], learned.schema)
+    found = {r["doc_id"]: dict(map(tuple, r["domains"])) for r in mixing.mixing_rates(docs, learned, "kind").collect()}
+    assert found[200]["a"] > 0.5 and 0 < found[0]["b"] < 0.1 and found[201] == {"a": 0, "b": 0, "c": 1}
