@@ -23,6 +23,12 @@ from tabrisk.llm.text import CODE_POINTS, code_points, mix, slices
 SIZES = (2, 3, 4)
 FEATURE_BITS = 12
 DIMENSIONS = 16
+#: With more labels than this, a text's features are counted before they are weighed.
+FEW_LABELS = 8
+#: Texts whose features are counted at a time.
+TOGETHER = 64
+#: Characters that are hashed at a time; more don't fit in a processor's cache, which takes twice as long.
+CACHED = 1 << 17
 #: About as many labelled texts as a model is fitted on at most, whatever the size of the corpus.
 EXAMPLES = 4000
 #: Share of right predictions on the kept-back texts that may fall below the rejection score.
@@ -82,15 +88,29 @@ class SubwordClassifier:
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         """A row for each text; one without letters gets the probabilities of no evidence."""
         out = np.zeros((len(texts), len(self.labels)))
-        for part in slices(texts):
+        for part in slices(texts, CACHED):
             features, first, letters = subwords(texts[part])
             some = np.flatnonzero(letters)
+            if len(self.labels) > FEW_LABELS:
+                out[part] = self._weighed_counts(features, first, letters)
+                some = some[:0]
             for found in features if len(some) else []:
                 for label, column in enumerate(self.weights.T):
                     out[part][some, label] += np.add.reduceat(column[found], first[some], dtype=np.float64)
             out[part] /= np.maximum(letters, 1)[:, None] * len(SIZES)
         return _softmax(out + self.bias)
 
+    def _weighed_counts(self, features: list[np.ndarray], first: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each text's features, for every label."""
+        out, weights = np.zeros((len(letters), len(self.labels))), self.weights.astype(np.float64)
+        for start in range(0, len(letters), TOGETHER):
+            own = letters[start : start + TOGETHER]
+            text = np.repeat(np.arange(len(own)) << FEATURE_BITS, own)
+            rows = slice(first[start], first[start] + len(text))
+            counts = sum(np.bincount(text + found[rows], minlength=len(own) << FEATURE_BITS) for found in features)
+            out[start : start + TOGETHER] = counts.reshape(len(own), -1).astype(np.float64) @ weights
+        return out
+
 
 def fit(labelled: DataFrame, label: str, examples: int = EXAMPLES, seed: int = 7) -> SubwordClassifier:
     """Learn ``label`` from ``text``; rows with a null label or text teach nothing.

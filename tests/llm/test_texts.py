@@ -207,6 +207,15 @@ def test_languages_are_learned_and_odd_texts_rejected(spark):
     assert [r["accepted"] for r in found if r["lang"] == "und"] == [False] * 3
 
 
+def test_counting_features_first_gives_the_same_probabilities(monkeypatch):
+    draw = np.random.default_rng(5)
+    model = subwords.SubwordClassifier(list("abc"), draw.normal(0, 20, (1 << subwords.FEATURE_BITS, 3)).astype(np.float32), draw.normal(0, 1, 3), 0.0)
+    texts = [None, "", "12 %", *(text for _, text in sentences(600, 4)), "a long text " * 2000, "x"]
+    plain = model.probabilities(texts)
+    monkeypatch.setattr(subwords, "FEW_LABELS", 0)
+    assert model.probabilities(texts) == pytest.approx(plain, abs=1e-12)
+
+
 def test_toxicity_learns_from_pairs_of_words():
     """A text is toxic here if it holds both of two made-up words, each of which is mostly harmless by itself."""
     draw, examples, toxic = random.Random(6), [], []
