@@ -112,6 +112,14 @@ def test_stratified_folds_small_case(spark):
     assert got == [0, 0, 1, 2, 0, 1, 1, 2]
 
 
+def test_folds_leave_rows_where_they_are(spark, scratch):
+    spark.range(1, 101).selectExpr("id AS position", "int(id % 7 = 0) AS isFraud", "array(id) AS wide").write.parquet(scratch + "/rows")
+    folds = stratified_folds(spark.read.parquet(scratch + "/rows"), 5)
+    assert "Exchange" not in folds._jdf.queryExecution().executedPlan().toString()
+    sizes = {(r["isFraud"], r["fold"]): r["count"] for r in folds.groupBy("isFraud", "fold").count().collect()}
+    assert sizes == {(0, i): 18 if i == 0 else 17 for i in range(5)} | {(1, i): 2 if i == 0 else 3 for i in range(5)}
+
+
 def test_best_candidate_ties_go_to_the_lower(spark):
     scores = spark.createDataFrame(
         [(0, 0.25, 0, 0.5), (0, 0.25, 1, 0.75), (1, 0.5, 0, 0.75), (1, 0.5, 1, 0.5)],
