@@ -88,10 +88,11 @@ class SubwordClassifier:
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         """A row for each text; one without letters gets the probabilities of no evidence."""
         out = np.zeros((len(texts), len(self.labels)))
-        for part in slices(texts, CACHED):
+        counted = len(self.labels) > FEW_LABELS
+        for part in slices(texts, CACHED) if counted else slices(texts):
             features, first, letters = subwords(texts[part])
             some = np.flatnonzero(letters)
-            if len(self.labels) > FEW_LABELS:
+            if counted:
                 out[part] = self._weighed_counts(features, first, letters)
                 some = some[:0]
             for found in features if len(some) else []:
