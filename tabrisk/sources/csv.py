@@ -153,25 +153,15 @@ def _is_number(c):
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
-    """'bigint', 'double' or 'string' per column, from counting aggregates over all columns."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        present = F.col(c).isNotNull()
-        aggs.append((f"i{i}", F.count(F.when(present & ~_is_integer(c), 1)), 1))
-        aggs.append((f"d{i}", F.count(F.when(present & ~_is_number(c), 1)), 1))
-        aggs.append((f"n{i}", F.count(F.when(present, 1)), 1))
-    row = collect_aggregates(df, aggs)
-    types = {}
-    for i, c in enumerate(df.columns):
-        if row[f"n{i}"] == 0:
-            types[c] = "string"
-        elif row[f"i{i}"] == 0:
-            types[c] = "bigint"
-        elif row[f"d{i}"] == 0:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return types
+    """'bigint', 'double' or 'string' per column; 'string' if it has no values."""
+    kinds = ("bigint", "double", "string")
+    # The widest kind among a column's values; one aggregate per column lets a wide table do with a single pass.
+    widest = [
+        (f"k{i}", F.max(F.when(F.col(c).isNotNull(), F.when(_is_integer(c), 0).when(_is_number(c), 1).otherwise(2))), 1)
+        for i, c in enumerate(df.columns)
+    ]
+    row = collect_aggregates(df, widest)
+    return {c: "string" if row[f"k{i}"] is None else kinds[row[f"k{i}"]] for i, c in enumerate(df.columns)}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tabrisk.sources.csv import OPTIONS, csv_records, ends_in_quotes, read_raw_csv
+from tabrisk.sources.csv import OPTIONS, csv_records, ends_in_quotes, infer_types, read_raw_csv
 
 PARTS = ["a", "1.5", " ", ",", '"', "\n", "\n\n", '""', "é", "5\" pipe", "NA"]
 
@@ -48,3 +48,9 @@ def test_files_without_rows(spark, scratch):
             file.write(text)
     assert read_raw_csv(spark, f"{scratch}/header.csv").collect() == []
     assert [r["record"] for r in csv_records(spark, f"{scratch}/gaps.csv").collect()] == ["1,2", "3,"]
+
+
+def test_the_widest_value_tells_a_columns_type(spark):
+    cells = {"whole": ["1", "-2", None], "huge": ["1", "99999999999999999999", None], "mixed": ["1", "2.5", "1e3"], "code": ["1", "1D", "2.5"], "none": [None] * 3}
+    table = spark.createDataFrame(list(zip(*cells.values())), ", ".join(f"{name} string" for name in cells))
+    assert infer_types(table) == {"whole": "bigint", "huge": "double", "mixed": "double", "code": "string", "none": "string"}
