@@ -5,12 +5,13 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.sql import functions as F
 
 from tabrisk.operators import joins, logistic, models, ordering
 from tabrisk.operators.logistic import fit_logistic
 from tabrisk.operators.ordering import exact_quantiles
+from tabrisk.operators.prepare import FeaturePreparer
 from tabrisk.plans import common, modeling, preparation
 from tabrisk.session import scratch_path
 from tabrisk.sources import sinks
@@ -148,3 +149,13 @@ def test_column_statistics_need_no_joined_table(spark, monkeypatch, broadcast):
     for name in ("keptCols", "numericCols", "numericFills", "textCols", "textFills", "levelCounts", "missingShares"):
         assert apart.getOrDefault(name) == joined.getOrDefault(name)
     assert apart.layout(spark).orderBy("position").collect() == joined.layout(spark).orderBy("position").collect()
+
+
+def test_a_row_of_few_levels_is_a_dense_vector(spark):
+    df = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "c"), (4.0, "d"), (5.0, "e"), (None, None), (3.0, "a")], "x double, t string")
+    model = FeaturePreparer(inputCols=["x", "t"]).fit(df)
+    found = [r["features"] for r in model.transform(df.union(spark.createDataFrame([(1.0, "new")], df.schema))).select("features").collect()]
+    assert all(isinstance(v, DenseVector) for v in found)
+    assert [v.toArray().tolist() for v in found] == [
+        [1, 0, 0, 0, 0], [2, 1, 0, 0, 0], [3, 0, 1, 0, 0], [4, 0, 0, 1, 0], [5, 0, 0, 0, 1], [3, 0, 0, 0, 0], [3, 0, 0, 0, 0], [1, 0, 0, 0, 0]
+    ]
