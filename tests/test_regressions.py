@@ -159,3 +159,28 @@ def test_a_row_of_few_levels_is_a_dense_vector(spark):
     assert [v.toArray().tolist() for v in found] == [
         [1, 0, 0, 0, 0], [2, 1, 0, 0, 0], [3, 0, 1, 0, 0], [4, 0, 0, 1, 0], [5, 0, 0, 0, 1], [3, 0, 0, 0, 0], [3, 0, 0, 0, 0], [1, 0, 0, 0, 0]
     ]
+
+
+@pytest.mark.parametrize("records", [2, 5])
+def test_only_kept_columns_of_labelled_rows_are_sorted(spark, monkeypatch, records):
+    """With a record for most payments the identity column stays, otherwise it only tells how often a payment counts."""
+    train = spark.createDataFrame([(i, i % 2, 100 - i, float(i), None) for i in range(5)], "TransactionID long, isFraud int, TransactionDT long, amount double, empty double")
+    test = spark.createDataFrame([(i, i, float(i), None) for i in range(10, 15)], "TransactionID long, TransactionDT long, amount double, empty double")
+    few = [0, 0, *range(1, records)]
+    identity = [spark.createDataFrame([(first + i, 7.0) for i in few], "TransactionID long, id_01 double") for first in (0, 10)]
+    number, moved = preparation.positioned_with_count, []
+
+    def watched(rows, order):
+        moved.append((set(rows.columns), rows.count()))
+        return number(rows, order)
+
+    monkeypatch.setattr(preparation, "positioned_with_count", watched)
+    p = preparation.prepare(spark, FraudTables(train, test, *identity))
+    kept = ["TransactionDT", "amount"] + ["id_01"] * (records == 5)
+    assert p.model.getOrDefault("keptCols") == kept
+    assert moved == [({"TransactionID", "isFraud", "is_train", *kept}, 6)]
+    rows = p.table(spark).collect()
+    labelled = sorted((r["position"], r["TransactionID"], r["split"]) for r in rows if r["split"] != "test")
+    assert labelled == [(1, 4, "train"), (2, 3, "train"), (3, 2, "train"), (4, 1, "train"), (5, 0, "validation"), (6, 0, "validation")]
+    assert sorted(r["TransactionID"] for r in rows if r["split"] == "test") == [10, 10, 11, 12, 13, 14]
+    assert all(r["features"].toArray().tolist()[1:] == [r["TransactionID"]] + [7.0] * (records == 5) for r in rows)
